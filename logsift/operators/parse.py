@@ -47,6 +47,21 @@ def parse_logs(lines: DataFrame, value: str = "value") -> DataFrame:
     return with_fields(valid, value)
 
 
+def with_details(requests: DataFrame, value: str = "value") -> DataFrame:
+    """Adds host, bytes, instant (stamp with its own offset) and local hour.
+
+    Only the columns a later step reads are computed; the rest are pruned.
+    """
+    return requests.withColumns(
+        {
+            "host": clf.host(value),
+            "bytes": clf.bytes_sent(value),
+            "instant": clf.stamp_instant(value),
+            "hour": clf.local_hour(value),
+        }
+    )
+
+
 def request_table(lines: DataFrame) -> DataFrame:
     """The request table in its published column order."""
     return parse_logs(lines).select(*REQUEST_COLUMNS)

@@ -61,32 +61,26 @@ def order_profile(profile: DataFrame) -> DataFrame:
     return profile.orderBy("date", "method", "code")
 
 
-def rolling_errors(
-    requests: DataFrame,
+def sliding_windows(
+    per_day: DataFrame,
     days: int = 7,
     slide_days: int = 1,
-    weight: str | None = None,
     keys: tuple[str, ...] = (),
+    count: str = "n",
 ) -> DataFrame:
-    """4xx and 5xx responses in ``days``-long windows sliding by ``slide_days``.
+    """Sums a per-day count over ``days``-long windows sliding by ``slide_days``.
 
     Window starts are whole multiples of ``slide_days`` after 1970-01-01 and
-    windows are ``[window_start, window_end)``.  Error lines are first
-    counted per day (map-side combined), so the window expansion touches
-    one row per day rather than one per request.  Windows without errors
-    are absent; edge windows are kept.
+    windows are ``[window_start, window_end)``; each day lands in every
+    window covering it.  Windows without rows are absent; edge windows are
+    kept.  The input holds one row per (keys, day), so the expansion is tiny.
     """
     if not (1 <= slide_days <= days):
         raise ValueError("need 1 <= slide_days <= days")
-    per_day = (
-        error_requests(requests)
-        .groupBy(*keys, "date")
-        .agg(_method_count(weight, "url").alias("n"))
-    )
     window = F.window(F.col("date").cast("timestamp_ntz"), f"{days} days", f"{slide_days} days")
     return (
         per_day.groupBy(*keys, window.alias("window"))
-        .agg(F.sum("n").cast("bigint").alias("error_count"))
+        .agg(F.sum(count).cast("bigint").alias("error_count"))
         .select(
             *keys,
             F.col("window.start").cast("date").alias("window_start"),
@@ -96,6 +90,30 @@ def rolling_errors(
     )
 
 
+def error_days(requests: DataFrame, weight: str | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """4xx and 5xx lines with a URL per (keys, day): ``n``."""
+    return (
+        error_requests(requests)
+        .groupBy(*keys, "date")
+        .agg(_method_count(weight, "url").alias("n"))
+    )
+
+
+def rolling_errors(
+    requests: DataFrame,
+    days: int = 7,
+    slide_days: int = 1,
+    weight: str | None = None,
+    keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """4xx and 5xx responses in ``days``-long windows sliding by ``slide_days``.
+
+    Error lines are first counted per day (map-side combined), so the window
+    expansion touches one row per day rather than one per request.
+    """
+    return sliding_windows(error_days(requests, weight, keys), days, slide_days, keys)
+
+
 ROLLING_TEXT_FORMAT = "from:\t%s\tto:\t%s\tavg:\t%d\n"
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import parse, reports
+from logsift.operators import hosts, parse, profiles, reports, servers
 from logsift.plans import batch
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
@@ -137,3 +137,126 @@ def monthly_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return batch.run_monthly_reports(
         spark, _lines(spark, folder), tables.read_log_files(spark, folder), scratch_dir(spark, "monthly-reports")
     )
+
+
+# --- traffic profiles ----------------------------------------------------------
+
+def _detailed(spark: SparkSession, folder: str) -> DataFrame:
+    return parse.with_details(_requests(spark, folder))
+
+
+def daily_profile_utc(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.daily_profile_utc(_detailed(spark, folder))
+
+
+def hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.hourly_requests(_detailed(spark, folder))
+
+
+def daily_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.daily_error_rate(_requests(spark, folder))
+
+
+def status_class_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.status_class_daily(_requests(spark, folder))
+
+
+def weekly_errors_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.weekly_errors_tumbling(_requests(spark, folder))
+
+
+def odd_status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.odd_status_codes(_requests(spark, folder))
+
+
+def irregular_requests_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.irregular_requests_daily(_requests(spark, folder))
+
+
+def method_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.method_mix_monthly(_requests(spark, folder))
+
+
+def top_not_found_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.top_not_found_urls(_requests(spark, folder))
+
+
+def monthly_server_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.monthly_server_errors(_requests(spark, folder))
+
+
+def error_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.error_streaks(_requests(spark, folder))
+
+
+def error_spike_days(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.error_spike_days(_requests(spark, folder))
+
+
+def peak_minute_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.peak_minute_daily(_detailed(spark, folder))
+
+
+# --- hosts, URLs and sizes -------------------------------------------------------
+
+def daily_unique_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.daily_unique_hosts(_detailed(spark, folder))
+
+
+def top_hosts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.top_hosts_daily(_detailed(spark, folder))
+
+
+def bytes_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.bytes_by_url(_detailed(spark, folder))
+
+
+def approx_distinct_hosts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.approx_distinct_hosts_daily(_detailed(spark, folder))
+
+
+def approx_distinct_urls_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.approx_distinct_urls_daily(_requests(spark, folder))
+
+
+def approx_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.approx_bytes_quantiles(_detailed(spark, folder))
+
+
+def approx_top_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return hosts.approx_top_urls(_requests(spark, folder))
+
+
+# --- per-server views ------------------------------------------------------------
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_log_files(spark, folder)
+
+
+def _servers(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_web_servers(spark, folder)
+
+
+def server_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return servers.server_daily_profile(_requests(spark, folder), _files(spark, folder))
+
+
+def server_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return servers.server_error_rates(_requests(spark, folder), _files(spark, folder), _servers(spark, folder))
+
+
+def rolling_errors_by_server(spark: SparkSession, folder: str) -> DataFrame:
+    return servers.rolling_errors_by_server(_requests(spark, folder), _files(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return servers.late_arrivals(_detailed(spark, folder), _files(spark, folder))
+
+
+def missing_server_days(spark: SparkSession, folder: str) -> DataFrame:
+    return servers.missing_server_days(_requests(spark, folder), _files(spark, folder), _servers(spark, folder))
+
+
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    checked = parse.with_reason(_lines(spark, folder))
+    return servers.rejection_summary(checked, _files(spark, folder), _servers(spark, folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import hosts, parse, profiles, reports, servers
+from logsift.operators import deliveries, hosts, parse, profiles, reports, servers, sessions
 from logsift.plans import batch
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
@@ -260,3 +260,25 @@ def missing_server_days(spark: SparkSession, folder: str) -> DataFrame:
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     checked = parse.with_reason(_lines(spark, folder))
     return servers.rejection_summary(checked, _files(spark, folder), _servers(spark, folder))
+
+
+# --- deliveries and visits ------------------------------------------------------
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.dedup_lines(_lines(spark, folder), _files(spark, folder))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.redelivered_files(_files(spark, folder), _lines(spark, folder))
+
+
+def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.manifest_reconciliation(_files(spark, folder), _lines(spark, folder))
+
+
+def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.host_sessions(_detailed(spark, folder))
+
+
+def session_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_daily_summary(sessions.host_sessions(_detailed(spark, folder)))

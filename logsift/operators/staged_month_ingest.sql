@@ -1,0 +1,4 @@
+-- Delivered lines of known files with the month of their file's day.
+SELECT strftime(try_strptime(regexp_extract(f.file_name, 'access_([0-9]{8})', 1), '%Y%m%d'), '%Y-%m') AS month,
+       f.server_id, f.file_name, a.file_id, a.line_no, a.value, a.received_at
+FROM access_log a JOIN log_files f USING (file_id)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import deliveries, hosts, parse, profiles, reports, servers, sessions
-from logsift.plans import batch
+from logsift.plans import batch, ingest
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
 from logsift.sources.text import read_logs, with_line_numbers
@@ -282,3 +282,37 @@ def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_daily_summary(sessions.host_sessions(_detailed(spark, folder)))
+
+
+# --- incremental ingestion and staging ----------------------------------------------
+
+def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 8) -> DataFrame:
+    """Ingests all deliveries in batches, stopping after two batches and resuming."""
+    store = scratch_dir(spark, "ingest")
+    lines, files = _lines(spark, folder), _files(spark, folder)
+    ingest.ingest_files(spark, lines, files, store, batch_files, max_batches=2)
+    ingest.ingest_files(spark, lines, files, store, batch_files)
+    return ingest.ingested_requests(spark, store)
+
+
+def merge_daily_counts(spark: SparkSession, folder: str, batch_files: int = 8) -> DataFrame:
+    """Merges every delivery batch into a stored daily count table, with a stop and resume."""
+    store = scratch_dir(spark, "daily-counts")
+    lines, files = _lines(spark, folder), _files(spark, folder)
+    ingest.merge_daily_counts(spark, lines, files, store, batch_files, max_batches=2)
+    ingest.merge_daily_counts(spark, lines, files, store, batch_files)
+    return ingest.latest_counts(spark, store)
+
+
+def staged_month_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages the delivered lines into a month-partitioned store and reads it back."""
+    store = scratch_dir(spark, "staged-months")
+    lines, files = _lines(spark, folder), _files(spark, folder)
+    ingest.stage_months(spark, lines, files, store)
+    try:
+        ingest.stage_months(spark, lines, files, store)
+    except FileExistsError:
+        pass
+    else:
+        raise AssertionError("staging a month twice must be refused without overwrite")
+    return spark.read.parquet(store).select(*ingest.STAGED_COLUMNS)

@@ -25,16 +25,28 @@ from pyspark.sql import functions as F
 from logsift.session import path_exists
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows as a new attempt and commits it."""
-    spark = df.sparkSession
-    attempt = "a" + uuid.uuid4().hex
-    base = path.rstrip("/")
-    df.write.mode("errorifexists").parquet(f"{base}/changes/batch_id={batch_id}/attempt={attempt}")
-    commit = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
+def new_attempt() -> str:
+    return "a" + uuid.uuid4().hex
+
+
+def write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
+    """Writes a batch's rows under a fresh attempt folder (not yet visible)."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/changes/batch_id={batch_id}/attempt={attempt}")
+
+
+def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
+    """Makes an attempt visible to readers of every table sharing ``commits``."""
+    record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
         "committed_at", F.current_timestamp()
     )
-    commit.write.mode("append").parquet(f"{base}/commits")
+    record.write.mode("append").parquet(commits)
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows as a new attempt and commits it."""
+    attempt = new_attempt()
+    write_attempt(df, path, batch_id, attempt)
+    commit(df.sparkSession, f"{path.rstrip('/')}/commits", batch_id, attempt)
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -46,15 +58,21 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def committed_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows of committed attempts, with their ``batch_id``; None when empty."""
-    base = path.rstrip("/")
-    if not path_exists(spark, f"{base}/commits"):
+def chosen_attempts(spark: SparkSession, commits: str) -> DataFrame | None:
+    """The first committed attempt of every batch; None before the first commit."""
+    if not path_exists(spark, commits):
         return None
-    commits = spark.read.parquet(f"{base}/commits")
-    chosen = commits.groupBy("batch_id").agg(
+    return spark.read.parquet(commits).groupBy("batch_id").agg(
         F.min(F.struct("committed_at", "attempt")).getField("attempt").alias("attempt")
     )
+
+
+def committed_rows(spark: SparkSession, path: str, commits: str | None = None) -> DataFrame | None:
+    """All rows of committed attempts, with their ``batch_id``; None when empty."""
+    base = path.rstrip("/")
+    chosen = chosen_attempts(spark, commits or f"{base}/commits")
+    if chosen is None or not path_exists(spark, f"{base}/changes"):
+        return None
     changes = spark.read.option("basePath", f"{base}/changes").parquet(f"{base}/changes")
     return changes.join(chosen, ["batch_id", "attempt"], "left_semi")
 

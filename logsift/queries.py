@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import deliveries, hosts, parse, profiles, reports, servers, sessions
+from logsift.operators import deliveries, hosts, models, parse, profiles, reports, servers, sessions
 from logsift.plans import batch, ingest
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
@@ -316,3 +316,21 @@ def staged_month_ingest(spark: SparkSession, folder: str) -> DataFrame:
     else:
         raise AssertionError("staging a month twice must be refused without overwrite")
     return spark.read.parquet(store).select(*ingest.STAGED_COLUMNS)
+
+
+# --- learned views -------------------------------------------------------------------
+
+def request_volume_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
+    """Seven-day request forecast per server from its daily history."""
+    daily = models.daily_volume(_requests(spark, folder), _files(spark, folder))
+    return models.forecast_volume(daily, horizon_days)
+
+
+def crawler_host_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Client hosts scored and flagged as crawler- or proxy-like."""
+    return models.crawler_hosts(_detailed(spark, folder))
+
+
+def error_burst_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing URLs grouped by how their hourly error series move together."""
+    return models.error_burst_clusters(_detailed(spark, folder))

@@ -83,17 +83,31 @@ def stamp_instant(value: Column | str) -> Column:
     )
 
 
+# English month abbreviations in calendar order, three letters each.
+MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
+
+
 def local_date(value: Column | str) -> Column:
-    """Calendar day written in the stamp, never shifted to UTC or the session zone."""
+    """Calendar day written in the stamp, never shifted to UTC or the session zone.
+
+    Meant for lines already known valid: the day is assembled from the
+    stamp's digits and month name without parsing the time again.
+    """
     s = stamp(value)
-    return F.when(stamp_instant(value).isNotNull(), F.try_to_date(s.substr(1, 11), "dd/MMM/yyyy"))
+    month = (F.position(F.upper(s.substr(4, 3)), F.lit(MONTHS)) + 2) / 3
+    return F.try_make_timestamp_ntz(
+        s.substr(8, 4).try_cast("int"),
+        month.cast("int"),
+        s.substr(1, 2).try_cast("int"),
+        F.lit(0),
+        F.lit(0),
+        F.lit(0),
+    ).cast("date")
 
 
 def local_hour(value: Column | str) -> Column:
-    """Hour of day as written in the stamp (0-23)."""
-    return F.when(
-        stamp_instant(value).isNotNull(), stamp(value).substr(13, 2).try_cast("int")
-    )
+    """Hour of day as written in the stamp (0-23), for lines already known valid."""
+    return stamp(value).substr(13, 2).try_cast("int")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -1,11 +1,11 @@
 """Client-host visits: requests separated by more than a silence gap.
 
-Lines are first collapsed to one row per (host, second) with their counts.
+Lines are first collapsed to one row per (host, second) with their counts
+and the set of URLs requested in that second.
 A host's ordered series therefore holds at most one row per second of the
 log's time span, however many lines the host sends, so even a proxy that
 sends a third of all traffic sorts a bounded series in its task.  Session
-boundaries come from comparing each second with the host's previous one;
-distinct URLs are attached afterwards through an equi-join on (host, second).
+boundaries come from comparing each second with the host's previous one.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ def host_sessions(requests: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
     """One row per visit: host, start, end, requests, errors and distinct URLs.
 
     A visit ends when the host's next line comes more than ``gap_seconds``
-    later; lines at the same instant stay together.
+    later; lines at the same instant stay together.  The log is read once:
+    each (host, second) row carries its counts and its set of URLs, which
+    are unfolded again per visit to count distinct URLs.
     """
-    events = requests.select("host", "instant", "url", clf.is_error().alias("_err"))
-    per_second = events.groupBy("host", "instant").agg(
-        F.count(F.lit(1)).alias("_n"), clf.count_if(F.col("_err")).alias("_e")
+    per_second = requests.groupBy("host", "instant").agg(
+        F.count(F.lit(1)).alias("_n"),
+        clf.count_if(clf.is_error()).alias("_e"),
+        F.collect_set("url").alias("_urls"),
     )
     order = Window.partitionBy("host").orderBy("instant")
     gap = F.unix_seconds("instant") - F.unix_seconds(F.lag("instant").over(order))
@@ -41,11 +44,7 @@ def host_sessions(requests: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
         F.sum("_e").cast("bigint").alias("errors"),
     )
     urls = (
-        events.where(F.col("url").isNotNull())
-        .select("host", "instant", "url")
-        .distinct()
-        .join(numbered.select("host", "instant", "_session"), ["host", "instant"])
-        .select("host", "_session", "url")
+        numbered.select("host", "_session", F.explode("_urls").alias("url"))
         .distinct()
         .groupBy("host", "_session")
         .agg(F.count(F.lit(1)).alias("urls"))

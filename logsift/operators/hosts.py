@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
+from logsift.session import materialize
 
 
 def host_day_counts(requests: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def daily_unique_hosts(requests: DataFrame) -> DataFrame:
 
 def top_hosts_daily(requests: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` busiest hosts per day (ties by host) and their share of the day."""
-    counts = host_day_counts(requests)
+    counts = materialize(requests.sparkSession, host_day_counts(requests))
     order = Window.partitionBy("date").orderBy(F.col("requests").desc(), F.col("host").asc())
     leaders = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.groupBy("date").agg(F.sum("requests").alias("_day"))
@@ -108,11 +109,14 @@ def approx_top_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from a distributed, spill-capable aggregation (memory per task
     stays bounded however many URLs there are), so the reported counts are
-    exact and every URL at or above the share appears.
+    exact and every URL at or above the share appears.  The per-URL counts
+    are checkpointed once and give the month totals too.
     """
     with_month = requests.where(F.col("url").isNotNull()).withColumn("month", clf.month_of("date"))
-    per_url = with_month.groupBy("month", "url").agg(F.count(F.lit(1)).alias("count_estimate"))
-    totals = with_month.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
+    per_url = materialize(
+        requests.sparkSession, with_month.groupBy("month", "url").agg(F.count(F.lit(1)).alias("count_estimate"))
+    )
+    totals = per_url.groupBy("month").agg(F.sum("count_estimate").alias("_n"))
     return (
         per_url.join(totals, "month")
         .where(F.col("count_estimate") >= F.col("_n") * F.lit(share))

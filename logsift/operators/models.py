@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
+from logsift.session import materialize
 
 # --- daily volume forecast -------------------------------------------------------
 
@@ -24,11 +25,12 @@ from logsift.functions import clf
 def daily_volume(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Valid lines per (server, local day); unknown files give server_id null."""
     per_file = requests.groupBy("file_id", "date").agg(F.count(F.lit(1)).alias("n"))
-    return (
+    daily = (
         per_file.join(files.select("file_id", "server_id"), "file_id", "left")
         .groupBy("server_id", "date")
         .agg(F.sum("n").cast("bigint").alias("requests"))
     )
+    return materialize(requests.sparkSession, daily)
 
 
 def forecast_volume(daily: DataFrame, horizon_days: int = 7) -> DataFrame:
@@ -100,7 +102,7 @@ HOST_FEATURES = [
 
 def host_features(requests: DataFrame) -> DataFrame:
     """One row per client host with behaviour features and a robots.txt flag."""
-    per_host = requests.groupBy("host").agg(
+    per_host = materialize(requests.sparkSession, requests.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("url", 0.02).alias("urls"),
         F.approx_count_distinct(F.date_trunc("hour", F.col("instant")), 0.02).alias("active_hours"),
@@ -109,9 +111,11 @@ def host_features(requests: DataFrame) -> DataFrame:
         clf.count_if(F.col("code") == F.lit("304")).alias("not_modified"),
         clf.count_if((F.col("hour") < 6)).alias("night"),
         clf.count_if(F.col("url").startswith("/robots.txt")).alias("robots"),
-    )
-    span = requests.agg(
-        ((F.unix_seconds(F.max("instant")) - F.unix_seconds(F.min("instant"))) / 3600 + 1).alias("span")
+        F.min("instant").alias("_first"),
+        F.max("instant").alias("_last"),
+    ))
+    span = per_host.agg(
+        ((F.unix_seconds(F.max("_last")) - F.unix_seconds(F.min("_first"))) / 3600 + 1).alias("span")
     ).first()["span"]
     n = F.col("requests").cast("double")
     return per_host.withColumn("span", F.lit(span or 1.0)).select(
@@ -165,7 +169,7 @@ def flag_crawlers(features: DataFrame, scaler, model, threshold: float = 0.5) ->
 
 def crawler_hosts(requests: DataFrame) -> DataFrame:
     """Fits the crawler model on all hosts and flags each host."""
-    features = host_features(requests).cache()
+    features = host_features(requests)
     scaler, model = fit_crawler_model(features)
     return flag_crawlers(features, scaler, model)
 
@@ -184,7 +188,7 @@ def hourly_error_series(requests: DataFrame, min_errors: int = 5) -> DataFrame:
     errors = requests.where(clf.is_error() & F.col("url").isNotNull()).withColumn(
         "_hour", F.floor(F.unix_seconds("instant") / 3600).cast("bigint")
     )
-    per_hour = errors.groupBy("url", "_hour").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = materialize(requests.sparkSession, errors.groupBy("url", "_hour").agg(F.count(F.lit(1)).alias("n")))
     bounds = per_hour.agg(F.min("_hour").alias("h0"), F.max("_hour").alias("h1")).first()
     per_url = (
         per_hour.groupBy("url")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
+from logsift.session import materialize
 
 
 def daily_profile_utc(requests: DataFrame, min_count: int = 10) -> DataFrame:
@@ -98,10 +99,11 @@ def irregular_requests_daily(requests: DataFrame) -> DataFrame:
 
 def method_mix_monthly(requests: DataFrame) -> DataFrame:
     """Share of each month's lines per method (exact text; NONE and null included)."""
-    per_method = (
+    per_method = materialize(
+        requests.sparkSession,
         requests.withColumn("month", clf.month_of("date"))
         .groupBy("month", "method")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.count(F.lit(1)).alias("lines")),
     )
     totals = per_method.groupBy("month").agg(F.sum("lines").alias("_month_lines"))
     return per_method.join(totals, "month").select(
@@ -132,11 +134,12 @@ def top_not_found_urls(requests: DataFrame, top: int = 20) -> DataFrame:
 
 def monthly_server_errors(requests: DataFrame) -> DataFrame:
     """Server errors per month and endpoint, with the previous month's count."""
-    per_month = (
+    per_month = materialize(
+        requests.sparkSession,
         requests.where(clf.is_server_error())
         .withColumn("month", clf.month_of("date"))
         .groupBy("month", "method", "url")
-        .agg(F.count("method").alias("count"))
+        .agg(F.count("method").alias("count")),
     )
     previous = per_month.select(
         F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM").alias(
@@ -190,7 +193,10 @@ def error_spike_days(requests: DataFrame, sigmas: float = 3.0, history_days: int
     Days without lines inside the observed span count as zero; the filled
     calendar is built from the span's first and last day.
     """
-    days = daily_series(requests, clf.is_server_error()).select("date", F.col("matching").alias("server_errors"))
+    days = materialize(
+        requests.sparkSession,
+        daily_series(requests, clf.is_server_error()).select("date", F.col("matching").alias("server_errors")),
+    )
     span = days.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("date"))
     filled = calendar.join(days, "date", "left").select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import clf
 from logsift.operators import reports
+from logsift.session import materialize
 
 
 def attach_server(per_file: DataFrame, files: DataFrame) -> DataFrame:
@@ -98,8 +99,9 @@ def late_arrivals(requests: DataFrame, files: DataFrame, late_hours: float = 48.
 
 def missing_server_days(requests: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
     """Days inside the observed span on which an active server sent no valid line."""
-    present = attach_server(requests.select("file_id", "date").distinct(), files).select("server_id", "date")
-    span = requests.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    file_days = materialize(requests.sparkSession, requests.select("file_id", "date").distinct())
+    present = attach_server(file_days, files).select("server_id", "date")
+    span = file_days.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
     if span is None or span["first"] is None:
         return present.limit(0)
     first, last = F.lit(span["first"]), F.lit(span["last"])
@@ -122,7 +124,7 @@ def rejection_summary(checked: DataFrame, files: DataFrame, servers: DataFrame)
     aggregation per (file, reason) yields both rejects and line totals.
     """
     per_file = checked.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("n"))
-    with_server = attach_server(per_file, files)
+    with_server = materialize(checked.sparkSession, attach_server(per_file, files))
     totals = with_server.groupBy("server_id").agg(F.sum("n").alias("_all"))
     rejected = (
         with_server.where(F.col("reason").isNotNull())

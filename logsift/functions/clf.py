@@ -10,7 +10,7 @@ A regular line looks like::
 
     host ident user [dd/MMM/yyyy:HH:mm:ss +hhmm] "METHOD url PROTOCOL" status bytes
 
-The pieces are located the way the original batch located them:
+The pieces are located as follows:
 
 * the stamp lies between the first ``[`` and the first ``]``;
 * the request lies between the first two ``"`` after that ``]``;

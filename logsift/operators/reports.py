@@ -1,7 +1,7 @@
-"""The three original reports and their close relatives.
+"""The three core reports and their close relatives.
 
-All reports take the request table (see ``operators.parse``).  Counts follow
-the original batch: a request is counted through ``count(method)``, so lines
+All reports take the request table (see ``operators.parse``).  A request is
+counted through ``count(method)``, so lines
 whose request was only spaces (method and url null) form their own group
 with count 0 instead of disappearing.
 

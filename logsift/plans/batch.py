@@ -185,7 +185,7 @@ def run_monthly_reports(
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """``spark-submit -m logsift.plans.batch INPUT OUTPUT``: the original batch."""
+    """``spark-submit logsift/plans/batch.py INPUT... OUTPUT``: the report batch."""
     from logsift.session import build_session
     from logsift.sources.text import read_logs
 

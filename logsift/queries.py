@@ -42,7 +42,7 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse.quarantine_lines(_lines(spark, folder)).select(*parse.QUARANTINE_COLUMNS)
 
 
-# --- the original reports and close relatives --------------------------------
+# --- the core reports and close relatives ------------------------------------
 
 def server_errors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.server_errors(_requests(spark, folder))
@@ -88,7 +88,7 @@ def rolling_errors_text(spark: SparkSession, folder: str) -> DataFrame:
 # --- batch runs that write report folders ------------------------------------
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The original batch: strict validation, then task1-task3."""
+    """The report batch: strict validation, then task1-task3."""
     return batch.run_reports(spark, _lines(spark, folder), scratch_dir(spark, "report-batch"))
 
 

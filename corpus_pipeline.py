@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import exact_dedup, mixing, packing, simhash
-from logsift.llm.queries import tokenizer_path
+from logsift.llm import exact_dedup, language, mixing, packing, simhash
+from logsift.llm.queries import language_model, tokenizer_path
 from logsift.session import scratch_dir
 from logsift.sources.tables import read_table
 
@@ -31,6 +31,15 @@ def _restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
     return docs.select(*[F.col(inner).alias(name) for name, inner in names.items()])
 
 
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps documents in which one language speaks for over a third of the words.
+
+    Null texts, texts without a letter and jumbles of many languages go.
+    """
+    found = language.language_of(F.col("text"), language_model(docs))
+    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] > 1 / 3))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
     rows, names = _renamed(docs)
@@ -64,6 +73,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("language", known_language),
     ("exact dedup", drop_copies),
     ("near dedup", drop_near_copies),
     ("source mix", mix),

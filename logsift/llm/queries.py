@@ -7,14 +7,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import exact_dedup, hilbert, mixing, packing, simhash
+from logsift.llm import (
+    exact_dedup,
+    hilbert,
+    inner_products,
+    language,
+    license_scan,
+    mixing,
+    packing,
+    secret_scan,
+    simhash,
+    toxicity,
+)
+from logsift.llm.folds import held_out, learning_sample
 from logsift.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
+#: Most documents that the toxicity and the language model learn from.
+LABELLED, LABELLED_LANG = 20_000, 4_000
 
 
 def tokenizer_path() -> str:
@@ -63,3 +77,61 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     return packing.pack_sequences(read_table(spark, folder, "documents"), tokenizer_path(), capacity=1024, end_id=2)
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others, components in 64ths."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    vector = inner_products.quantised(F.col("embedding"), 64)
+    return inner_products.top_inner_products(vectors, "vec_id", vector, F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(learning_sample(docs, read_table(spark, folder, "labels"), "toxic", LABELLED))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.toxicity("text", model).alias("score")).select(
+        "*", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or grants, with their places."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id", F.size("licenses").cast("long").alias("found"), "licenses"
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: how many of each surface pattern, and the places of all."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
+    surface = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(F.encode(places(surface), "UTF-8"), 256).alias("base_sha256"),
+        places("secrets").alias("spans"),
+    )
+
+
+def language_model(docs: DataFrame) -> language.Model:
+    """Word-level language model of labelled documents outside the held-out quarter."""
+    return language.train(learning_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", LABELLED_LANG))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language.language_of(F.col("text"), language_model(docs))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )

@@ -41,7 +41,15 @@ REASONS = (NO_TIMESTAMP, NO_REQUEST, BAD_TIMESTAMP, NO_STATUS)
 # Method written when the request line carries no recognisable verb.
 NO_METHOD = "NONE"
 
-_LONG = 1 << 30
+# Lines that are well formed at first sight, in one pass over the text.  Stamps on
+# 29 February and offsets of 18 hours are left to the checks one by one.
+_DAY = (
+    "(?:(?:0[1-9]|1[0-9]|2[0-8])/(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
+    "|(?:29|30)/(?:jan|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
+    "|31/(?:jan|mar|may|jul|aug|oct|dec))"
+)
+_TIME = "(?!0000)[0-9]{4}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-](?:0[0-9]|1[0-7])[0-5][0-9]"
+WELL_FORMED = rf"""(?si)\A[^\[\]]*+\[{_DAY}/{_TIME}\][^"]*+"(?:[^"]*+")++[^"][^" ]*+ [^"]*+\z"""
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +58,7 @@ def _col(c: Column | str) -> Column:
 
 def _after(s: Column, pos: Column) -> Column:
     """Text of ``s`` after the 1-based position ``pos``."""
-    return s.substr(pos + 1, F.lit(_LONG))
+    return F.substr(s, pos + 1)
 
 
 # --- stamp ---------------------------------------------------------------
@@ -187,12 +195,12 @@ def _tail(value: Column | str) -> Column:
 def has_status(value: Column | str) -> Column:
     """True when, after the last ``"``, one character, a token and a space follow."""
     v = _col(value)
-    return (F.instr(v, '"') > 0) & (F.instr(_tail(v).substr(2, _LONG), " ") > 0)
+    return (F.instr(v, '"') > 0) & (F.instr(F.substr(_tail(v), F.lit(2)), " ") > 0)
 
 
 def code(value: Column | str) -> Column:
     """Status token as written (may be ``-``, empty or junk)."""
-    after = _tail(value).substr(2, _LONG)
+    after = F.substr(_tail(value), F.lit(2))
     return F.when(has_status(value), F.substring_index(after, " ", 1))
 
 
@@ -207,7 +215,7 @@ def bytes_sent(value: Column | str) -> Column:
 
     Only a run of ASCII digits is a size; ``-`` and anything else give null.
     """
-    after = _tail(value).substr(2, _LONG)
+    after = F.substr(_tail(value), F.lit(2))
     rest = _after(after, F.instr(after, " "))
     token = F.regexp_replace(F.substring_index(rest, " ", 1), r"\s+$", "")
     return F.when(has_status(value) & token.rlike(r"^[0-9]+$"), token.try_cast("bigint"))
@@ -224,7 +232,8 @@ def rejection_reason(value: Column | str) -> Column:
     """First failing check of a raw line, or null when the line is well formed."""
     v = _col(value)
     return (
-        F.when(~has_stamp(v), F.lit(NO_TIMESTAMP))
+        F.when(v.rlike(WELL_FORMED), F.lit(None).cast("string"))
+        .when(~has_stamp(v), F.lit(NO_TIMESTAMP))
         .when(~has_request(v), F.lit(NO_REQUEST))
         .when(stamp_instant(v).isNull(), F.lit(BAD_TIMESTAMP))
         .when(~has_status(v), F.lit(NO_STATUS))

@@ -56,11 +56,6 @@ def daily_profile(
     return daily_counts(requests, weight, keys).where(F.col("count") >= min_count)
 
 
-def order_profile(profile: DataFrame) -> DataFrame:
-    """Daily profile ordered by day, then method and status text."""
-    return profile.orderBy("date", "method", "code")
-
-
 def sliding_windows(
     per_day: DataFrame,
     days: int = 7,

@@ -114,3 +114,22 @@ def test_details_bytes_host_and_instant(spark):
     assert rows[0].date == dt.date(2031, 8, 31)
     utc = spark.createDataFrame([(rows[0].instant,)], "t timestamp").selectExpr("unix_seconds(t) AS s").first().s
     assert utc == int(dt.datetime(2031, 9, 1, 3, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_leap_days_and_extreme_offsets(spark):
+    # Made-up lines: stamps at the edges of what is a real time.
+    stamps = {
+        "29/Feb/2024:10:00:00 +0000": True,
+        "29/Feb/2023:10:00:00 +0000": False,
+        "29/Feb/1900:10:00:00 +0000": False,
+        "30/Feb/2024:10:00:00 +0000": False,
+        "31/Apr/2024:10:00:00 +0000": False,
+        "01/Mar/2024:10:00:00 +1759": True,
+        "01/Mar/2024:10:00:00 -1800": True,
+        "01/Mar/2024:10:00:00 +1801": False,
+        "01/Mar/2024:10:00:00 +1860": False,
+    }
+    rows = [(s, f'h - - [{s}] "GET /a HTTP/1.0" 200 1') for s in stamps]
+    got = spark.createDataFrame(rows, "stamp string, value string")
+    got = {r["stamp"]: r["reason"] for r in parse.with_reason(got).collect()}
+    assert got == {s: None if ok else "bad_timestamp" for s, ok in stamps.items()}

@@ -1,20 +1,15 @@
-"""The report batch: one read of a raw log, three reports, optional quarantine.
+"""The report batch: three reports over a raw log, optional quarantine.
 
 Plan
 ----
-1. **One pass over the raw lines.**  Every line is classified and parsed,
-   then collapsed in a single aggregation to a *summary*: valid lines keep
-   only the report keys (day, method, status text, and the URL of 5xx lines)
-   with the number of requests; malformed lines keep their identity
-   (file_id, line_no, value) and reason.  Partial aggregation collapses the
-   valid traffic map-side, so only the summary and the few malformed lines
-   cross the shuffle, however skewed hosts, paths or days are.
-2. **Checkpoint the summary** to the shared checkpoint folder.  All outputs
-   read it, so the log is parsed once and a lost executor never forces a
-   second scan of the raw input.
-3. **Strict mode** fails with the reason of a malformed line before any
-   report is written; **quarantine mode** writes those lines to ``rejects``.
-4. **Write** ``task1`` (server errors, JSON Lines), ``task2`` (daily profile,
+1. **Rejects stay rows.**  Malformed lines are found by a filter and written as they
+   are, by the tasks that read them; equal lines are never brought together.
+   Strict mode fails with the reason of a malformed line before anything is written.
+2. **Valid lines are parsed once** and collapsed to a *summary*: the report keys (day,
+   method, status text, and the URL of 5xx lines) with the number of requests.
+   Partial aggregation does this within each task, however skewed hosts, paths or
+   days are.  The summary goes to the shared checkpoint folder and all reports read it.
+3. **Write** ``task1`` (server errors, JSON Lines), ``task2`` (daily profile,
    JSON Lines ordered by day) and ``task3`` (rolling error text ordered by
    window start).  Existing report folders are refused unless ``overwrite``
    is asked for, and the check happens before anything is written.
@@ -39,54 +34,31 @@ MONTHLY_RESULT_SCHEMA = "month string, report string, rows bigint"
 
 
 def summarize_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Collapses raw lines to the report summary (see module notes).
+    """Collapses the valid lines to a weighted request table.
 
-    Output columns: ``keys``, reason, file_id, line_no, value (malformed
-    lines only), date, method, code, url (5xx lines only), weight (requests
-    with a non-null method) and rows (lines).
+    Output columns: ``keys``, date, method, code, url (5xx lines only), weight
+    (requests with a non-null method) and status.
     """
-    checked = parse.with_fields(parse.with_reason(lines))
-    bad = F.col("reason").isNotNull()
-    good = ~bad
     return (
-        checked.select(
-            *keys,
-            "reason",
-            F.when(bad, F.col("file_id")).alias("file_id"),
-            F.when(bad, F.col("line_no")).alias("line_no"),
-            F.when(bad, F.col("value")).alias("value"),
-            F.when(good, F.col("date")).alias("date"),
-            F.when(good, F.col("method")).alias("method"),
-            F.when(good, F.col("code")).alias("code"),
-            F.when(good & clf.is_server_error("status"), F.col("url")).alias("url"),
-            F.when(good & F.col("method").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("_has_method"),
-        )
-        .groupBy(*keys, "reason", "file_id", "line_no", "value", "date", "method", "code", "url")
-        .agg(F.sum("_has_method").cast("bigint").alias(WEIGHT), F.count(F.lit(1)).alias("rows"))
+        parse.parse_logs(lines)
+        .withColumn("url", F.when(clf.is_server_error("status"), F.col("url")))
+        .groupBy(*keys, "date", "method", "code", "url")
+        .agg(F.count("method").alias(WEIGHT))
+        .withColumn("status", clf.status("code"))
     )
 
 
-def summary_requests(summary: DataFrame) -> DataFrame:
-    """Valid part of a summary, shaped like a weighted request table."""
-    return summary.where(F.col("reason").isNull()).withColumn("status", clf.status("code"))
-
-
-def summary_rejects(summary: DataFrame) -> DataFrame:
-    """Malformed lines of a summary, one row per received copy."""
-    return (
-        summary.where(F.col("reason").isNotNull())
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-        .select(*parse.QUARANTINE_COLUMNS)
-    )
+def rejects(lines: DataFrame) -> DataFrame:
+    """Malformed lines with their reason, one row per received copy."""
+    return parse.quarantine_lines(lines).select(*parse.QUARANTINE_COLUMNS)
 
 
 def report_tables(summary: DataFrame, min_count: int = 10) -> dict[str, tuple[DataFrame, str]]:
     """The three reports derived from a summary, with their output formats."""
-    requests = summary_requests(summary)
     return {
-        "task1": (reports.server_errors(requests, weight=WEIGHT), "json"),
-        "task2": (reports.daily_profile(requests, min_count, weight=WEIGHT), "json_by_date"),
-        "task3": (reports.render_rolling_errors(reports.rolling_errors(requests, weight=WEIGHT)), "text"),
+        "task1": (reports.server_errors(summary, weight=WEIGHT), "json"),
+        "task2": (reports.daily_profile(summary, min_count, weight=WEIGHT), "json_by_date"),
+        "task3": (reports.render_rolling_errors(reports.rolling_errors(summary, weight=WEIGHT)), "text"),
     }
 
 
@@ -101,13 +73,6 @@ def _write(df: DataFrame, kind: str, path: str, overwrite: bool) -> None:
         sinks.write_parquet(df, path, overwrite)
 
 
-def _fail_on_rejects(summary: DataFrame) -> None:
-    bad = summary.where(F.col("reason").isNotNull()).select("reason", "file_id", "line_no").take(1)
-    if bad:
-        r = bad[0]
-        raise parse.MalformedLogError(f"malformed log line ({r.reason}): file_id={r.file_id}, line_no={r.line_no}")
-
-
 def run_reports(
     spark: SparkSession,
     lines: DataFrame,
@@ -126,17 +91,16 @@ def run_reports(
     names = ["task1", "task2", "task3"] + (["rejects"] if quarantine else [])
     if not overwrite:
         sinks.refuse_existing(spark, [f"{base}/{n}" for n in names])
-    summary = materialize(spark, summarize_lines(lines))
     if not quarantine:
-        _fail_on_rejects(summary)
-    outputs = report_tables(summary, min_count)
-    if quarantine:
-        outputs["rejects"] = (summary_rejects(summary), "parquet")
+        parse.require_valid(lines)
+    outputs = report_tables(materialize(spark, summarize_lines(lines)), min_count)
+    outputs["rejects"] = (rejects(lines), "parquet")
     counts = []
     for name in names:
         df, kind = outputs[name]
         _write(df, kind, f"{base}/{name}", overwrite)
-        counts.append((name, df.count()))
+        written = spark.read.parquet(f"{base}/{name}") if kind == "parquet" else df
+        counts.append((name, written.count()))
     return spark.createDataFrame(counts, RESULT_SCHEMA)
 
 
@@ -147,8 +111,8 @@ def file_month(file_name: str = "file_name") -> F.Column:
 
 
 def lines_with_month(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of known deliveries with the month and server of their file."""
-    meta = files.select("file_id", "server_id", "file_name", file_month().alias("month"))
+    """Lines of known deliveries with the month of their file."""
+    meta = files.select("file_id", file_month().alias("month"))
     return lines.join(meta, "file_id", "inner")
 
 
@@ -162,32 +126,37 @@ def run_monthly_reports(
 ) -> DataFrame:
     """Quarantine and the three reports per staged month, under ``output/<month>/``.
 
-    Lines belong to the month of their file's day.  One summary (keyed by
-    month) serves every month, so each line is parsed once; the month list
-    itself is tiny (one entry per calendar month).
+    Lines belong to the month of their file's day.  They are collapsed per file
+    before the files' months are joined, and one summary serves every month; the
+    month list itself is tiny (one entry per calendar month).
     """
     base = output.rstrip("/")
-    summary = materialize(spark, summarize_lines(lines_with_month(lines, files), keys=("month",)))
-    months = sorted(r.month or "unknown" for r in summary.select("month").distinct().collect())
+    per_file = summarize_lines(lines, keys=("file_id",))
+    months_of = files.select("file_id", file_month().alias("month"))
+    keys = ("month", "date", "method", "code", "url", "status")
+    summary = materialize(spark, per_file.join(months_of, "file_id").groupBy(*keys).agg(F.sum(WEIGHT).alias(WEIGHT)))
+    rejected = lines_with_month(parse.quarantine_lines(lines), files).select("month", *parse.QUARANTINE_COLUMNS)
+    months = sorted(r.month or "unknown" for r in months_of.select("month").distinct().collect())
     names = ["task1", "task2", "task3", "rejects"]
     if not overwrite:
         sinks.refuse_existing(spark, [f"{base}/{m}/{n}" for m in months for n in names])
     counts = []
     for month in months:
-        part = summary.where(F.col("month").isNull() if month == "unknown" else F.col("month") == month)
-        outputs = report_tables(part, min_count)
-        outputs["rejects"] = (summary_rejects(part), "parquet")
+        own = F.col("month").isNull() if month == "unknown" else F.col("month") == month
+        outputs = report_tables(summary.where(own), min_count)
+        outputs["rejects"] = (rejected.where(own).drop("month"), "parquet")
         for name in names:
             df, kind = outputs[name]
             _write(df, kind, f"{base}/{month}/{name}", overwrite)
-            counts.append((None if month == "unknown" else month, name, df.count()))
+            written = spark.read.parquet(f"{base}/{month}/{name}") if kind == "parquet" else df
+            counts.append((None if month == "unknown" else month, name, written.count()))
     return spark.createDataFrame(counts, MONTHLY_RESULT_SCHEMA)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """``spark-submit logsift/plans/batch.py INPUT... OUTPUT``: the report batch."""
     from logsift.session import build_session
-    from logsift.sources.text import read_logs
+    from logsift.sources.text import read_logs, with_line_numbers
 
     ap = argparse.ArgumentParser(description="Access-log reports: server errors, daily profile, rolling errors")
     ap.add_argument("input", nargs="+", help="log files, folders or globs (plain or .gz)")
@@ -197,9 +166,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     ap.add_argument("--min-count", type=int, default=10)
     args = ap.parse_args(argv)
     spark = build_session("logsift-reports")
-    lines = read_logs(spark, args.input).withColumns(
-        {"file_id": F.lit(None).cast("bigint"), "line_no": F.lit(None).cast("bigint")}
-    )
+    lines = with_line_numbers(read_logs(spark, args.input, with_path=True)).withColumnRenamed("file_path", "file_id")
     run_reports(spark, lines, args.output, args.quarantine, args.overwrite, args.min_count).show()
 
 

@@ -9,9 +9,8 @@ data, records every file handled, which is how a restart knows where to
 resume and how a later delivery of an already ingested file name is
 skipped.
 
-Only the batch's own files are selected from the lines (a join with the
-batch's file ids), so each run reads the log once per batch and never
-re-processes committed files.
+Only the batch's own files are read from the lines: their ids are a filter of
+the scan, so a log stored by file is not read again for every batch.
 """
 
 from __future__ import annotations
@@ -55,22 +54,38 @@ def _next_batch(spark: SparkSession, store: str, files: DataFrame, batch_files:
         return None
     chosen = changelog.chosen_attempts(spark, _commits(store))
     batch_id = 0 if chosen is None else chosen.agg(F.max("batch_id")).first()[0] + 1
-    known_names = None if ledger is None else ledger.where(F.col("accepted")).select("file_name")
-    return batch, batch_id, known_names
+    return batch, batch_id, ledger
 
 
-def _accept(batch: DataFrame, known_names: DataFrame | None) -> DataFrame:
+def _accept(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Marks each file of the batch accepted when it is the first delivery of its name."""
     first = batch.groupBy("file_name").agg(F.min(F.struct("delivered_at", "file_id")).getField("file_id").alias("_first"))
     marked = batch.join(first, "file_name").withColumn("accepted", F.col("file_id") == F.col("_first")).drop("_first")
-    if known_names is not None:
-        seen = known_names.distinct().withColumn("_seen", F.lit(True))
+    if ledger is not None:
+        seen = ledger.where(F.col("accepted")).select("file_name").distinct().withColumn("_seen", F.lit(True))
         marked = marked.join(seen, "file_name", "left").withColumn(
             "accepted", F.col("accepted") & F.col("_seen").isNull()
         ).drop("_seen")
     return marked
 
 
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of a batch's files, whose ids are few and reach the scan as a filter."""
+    ids = [row["file_id"] for row in files.select("file_id").collect()]
+    return lines.where(F.col("file_id").isin(ids)).join(files, "file_id")
+
+
+def _new_lines(lines: DataFrame, batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Lines of all files of the batch that no earlier delivery of their file name held."""
+    held = _of_files(lines, batch.select("file_id", "file_name", "delivered_at"))
+    first = F.expr("row_number() over (partition by file_name, line_no order by delivered_at, file_id)")
+    fresh = held.withColumn("_turn", first).where("_turn = 1").drop("_turn", "delivered_at")
+    if ledger is None:
+        return fresh
+    earlier = ledger.join(batch.select("file_name").distinct(), "file_name").select("file_id", "file_name")
+    return fresh.join(_of_files(lines, earlier).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+
+
 def run_batches(
     spark: SparkSession,
     lines: DataFrame,
@@ -79,22 +94,28 @@ def run_batches(
     outputs: Callable[[SparkSession, str, DataFrame, int], dict[str, DataFrame]],
     batch_files: int = 100,
     max_batches: int | None = None,
+    by_line: bool = False,
 ) -> int:
     """Processes pending deliveries batch by batch; returns the number of batches run.
 
     ``outputs(spark, store, batch_lines, batch_id)`` receives the lines of the
     batch's accepted files (with ``file_name``; exact copies of a row
-    removed) and returns the tables to write for the batch.
+    removed) and returns the tables to write for the batch.  With ``by_line`` a
+    later delivery of a known file name is not skipped whole: the lines that no
+    earlier delivery held are taken from it.
     """
     done = 0
     while max_batches is None or done < max_batches:
         step = _next_batch(spark, store, files, batch_files)
         if step is None:
             break
-        batch, batch_id, known_names = step
-        marked = materialize(spark, _accept(batch, known_names))
-        accepted = marked.where(F.col("accepted")).select("file_id", "file_name")
-        batch_lines = lines.join(accepted, "file_id").dropDuplicates(["file_id", "line_no"])
+        batch, batch_id, ledger = step
+        marked = materialize(spark, _accept(batch, ledger))
+        if by_line:
+            batch_lines = _new_lines(lines, marked, ledger)
+        else:
+            accepted = marked.where(F.col("accepted")).select("file_id", "file_name")
+            batch_lines = materialize(spark, _of_files(lines, accepted).dropDuplicates(["file_id", "line_no"]))
         tables = dict(outputs(spark, store, batch_lines, batch_id))
         tables[LEDGER] = marked
         attempt = changelog.new_attempt()
@@ -166,7 +187,7 @@ def merge_daily_counts(
     spark: SparkSession, lines: DataFrame, files: DataFrame, store: str, batch_files: int = 100, max_batches: int | None = None
 ) -> int:
     """Keeps the stored daily counts current, one delivery batch at a time."""
-    return run_batches(spark, lines, files, store, count_outputs, batch_files, max_batches)
+    return run_batches(spark, lines, files, store, count_outputs, batch_files, max_batches, by_line=True)
 
 
 STAGED_COLUMNS = ["month", "server_id", "file_name", "file_id", "line_no", "value", "received_at"]

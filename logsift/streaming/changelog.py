@@ -43,7 +43,14 @@ def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> No
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows as a new attempt and commits it."""
+    """Writes one micro-batch's rows as a new attempt and commits it.
+
+    A batch that is committed already is left alone, so a replay after a restart
+    changes nothing, whatever the clock of the restarted job says.
+    """
+    done = chosen_attempts(df.sparkSession, f"{path.rstrip('/')}/commits")
+    if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+        return
     attempt = new_attempt()
     write_attempt(df, path, batch_id, attempt)
     commit(df.sparkSession, f"{path.rstrip('/')}/commits", batch_id, attempt)

@@ -104,21 +104,20 @@ def approx_bytes_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_top_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
-    """URLs taking at least ``share`` of a month's lines, with their counts.
+def approx_top_urls(requests: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """URLs taking at least ``share`` of a month's lines, with their estimated counts.
 
-    Counts come from a distributed, spill-capable aggregation (memory per task
-    stays bounded however many URLs there are), so the reported counts are
-    exact and every URL at or above the share appears.  The per-URL counts
-    are checkpointed once and give the month totals too.
+    Each task and month keeps ``counters`` URL counters, whatever the number of
+    URLs, so a count is off by at most that fraction of the month's lines.  URLs
+    from three quarters of the share on are listed, which leaves room for the error.
     """
+    most = round(2 / share)
     with_month = requests.where(F.col("url").isNotNull()).withColumn("month", clf.month_of("date"))
-    per_url = materialize(
-        requests.sparkSession, with_month.groupBy("month", "url").agg(F.count(F.lit(1)).alias("count_estimate"))
+    top = with_month.groupBy("month").agg(
+        F.expr(f"approx_top_k(url, {most}, {counters})").alias("_top"), F.count(F.lit(1)).alias("_n")
     )
-    totals = per_url.groupBy("month").agg(F.sum("count_estimate").alias("_n"))
     return (
-        per_url.join(totals, "month")
-        .where(F.col("count_estimate") >= F.col("_n") * F.lit(share))
-        .select("month", "url", "count_estimate")
+        top.select("month", "_n", F.explode("_top").alias("_url"))
+        .where(F.col("_url.count") >= F.col("_n") * F.lit(0.75 * share))
+        .select("month", F.col("_url.item").alias("url"), F.col("_url.count").cast("bigint").alias("count_estimate"))
     )

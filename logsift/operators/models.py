@@ -33,12 +33,13 @@ def daily_volume(requests: DataFrame, files: DataFrame) -> DataFrame:
     return materialize(requests.sparkSession, daily)
 
 
-def forecast_volume(daily: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """Forecasts ``requests`` per server for the ``horizon_days`` after its last day.
+def forecast_volume(daily: DataFrame, horizon_days: int = 7, retired: DataFrame | None = None) -> DataFrame:
+    """Forecasts ``requests`` per server for the ``horizon_days`` after the log's last day.
 
     Model per server: a linear trend in the day number, fitted by least
-    squares from aggregate sums, times a weekday factor (the mean ratio of
-    actual to trend on that weekday).  Output: server_id, date,
+    squares from aggregate sums, times a weekday factor (requests over the trend's
+    sum on that weekday).  ``retired`` (server_id, retired_on) ends the forecast of a
+    server with its last day in service.  Output: server_id, date,
     forecast_requests, trend, weekday_factor, history_days.
     """
     t = F.unix_date("date").cast("double")
@@ -49,7 +50,6 @@ def forecast_volume(daily: DataFrame, horizon_days: int = 7) -> DataFrame:
         F.sum(y).alias("sy"),
         F.sum(t * t).alias("stt"),
         F.sum(t * y).alias("sty"),
-        F.max("date").alias("last_date"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
@@ -61,17 +61,20 @@ def forecast_volume(daily: DataFrame, horizon_days: int = 7) -> DataFrame:
         daily.join(fit.select("server_id", "slope", "intercept"), daily["server_id"].eqNullSafe(fit["server_id"]))
         .drop(fit["server_id"])
         .withColumn("_trend", trend)
-        .where(F.col("_trend") > 0)
         .groupBy("server_id", F.dayofweek("date").alias("dow"))
-        .agg(F.avg(F.col("requests") / F.col("_trend")).alias("weekday_factor"))
+        .agg(F.when(F.sum("_trend") > 0, F.sum("requests") / F.sum("_trend")).alias("weekday_factor"))
     )
-    future = fit.select(
+    last = daily.agg(F.max("date").alias("last_date"))
+    future = fit.join(F.broadcast(last), F.lit(True)).select(
         "server_id",
         "slope",
         "intercept",
         F.col("n").alias("history_days"),
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("date"),
     ).withColumn("dow", F.dayofweek("date"))
+    if retired is not None:
+        ended = future.join(retired, "server_id").where(F.col("date") > F.col("retired_on")).select("server_id", "date")
+        future = future.join(ended, ["server_id", "date"], "left_anti")
     joined = future.join(
         ratios, future["server_id"].eqNullSafe(ratios["server_id"]) & (future["dow"] == ratios["dow"]), "left"
     ).drop(ratios["server_id"], ratios["dow"])
@@ -177,30 +180,27 @@ def crawler_hosts(requests: DataFrame) -> DataFrame:
 # --- endpoints failing together ----------------------------------------------------------
 
 
-def hourly_error_series(requests: DataFrame, min_errors: int = 5) -> DataFrame:
-    """Per failing URL, its z-normalised hourly error counts over the whole span.
+def hourly_error_series(requests: DataFrame) -> DataFrame:
+    """Per failing URL, its z-normalised error counts over the hours with errors.
 
-    Hours are counted from the first hour with any error; URLs with fewer
-    than ``min_errors`` errors are left out (too few to form a pattern).
-    Each series holds one value per hour of the span, so its length is set
-    by the time span, not by the data volume.
+    Each series holds one value per hour in which anything failed, so its length
+    is set by the time span, and a line stamped years away adds one hour only.
     """
     errors = requests.where(clf.is_error() & F.col("url").isNotNull()).withColumn(
         "_hour", F.floor(F.unix_seconds("instant") / 3600).cast("bigint")
     )
     per_hour = materialize(requests.sparkSession, errors.groupBy("url", "_hour").agg(F.count(F.lit(1)).alias("n")))
-    bounds = per_hour.agg(F.min("_hour").alias("h0"), F.max("_hour").alias("h1")).first()
+    hours = sorted(row["_hour"] for row in per_hour.select("_hour").distinct().collect())
     per_url = (
         per_hour.groupBy("url")
         .agg(F.sum("n").alias("errors"), F.map_from_entries(F.collect_list(F.struct("_hour", "n"))).alias("_m"))
-        .where(F.col("errors") >= min_errors)
     )
-    dense = per_url.withColumns({"h0": F.lit(bounds["h0"]), "h1": F.lit(bounds["h1"])}).select(
+    dense = per_url.withColumn("_hours", F.lit(hours).cast("array<bigint>")).select(
         "url",
         "errors",
-        "h0",
+        "_hours",
         F.transform(
-            F.sequence(F.col("h0"), F.col("h1")), lambda h: F.coalesce(F.col("_m")[h], F.lit(0)).cast("double")
+            "_hours", lambda h: F.coalesce(F.col("_m")[h], F.lit(0)).cast("double")
         ).alias("series"),
     )
     length = F.size("series").cast("double")
@@ -214,7 +214,7 @@ def hourly_error_series(requests: DataFrame, min_errors: int = 5) -> DataFrame:
         "url",
         "errors",
         F.timestamp_seconds(
-            (F.col("h0") + F.array_position("series", F.array_max("series")) - 1) * 3600
+            F.get("_hours", (F.array_position("series", F.array_max("series")) - 1).cast("int")) * 3600
         ).alias("peak_hour"),
         F.transform(
             "series", lambda x: F.when(F.col("_sd") > 0, (x - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
@@ -222,14 +222,16 @@ def hourly_error_series(requests: DataFrame, min_errors: int = 5) -> DataFrame:
     )
 
 
-def error_burst_clusters(requests: DataFrame, clusters: int = 8, min_errors: int = 5, seed: int = 7) -> DataFrame:
+def error_burst_clusters(requests: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
     """Groups failing URLs whose hourly error series move together.
 
     k-means on z-normalised series: the squared distance between two such
     series is 2·H·(1 - correlation), so nearby series are correlated ones.
     Output: url, errors, peak_hour, cluster, cluster_urls.
     """
-    series = hourly_error_series(requests, min_errors).withColumn("features", array_to_vector("series")).cache()
+    series = materialize(requests.sparkSession, hourly_error_series(requests)).withColumn(
+        "features", array_to_vector("series")
+    )
     count = series.count()
     if count == 0:
         return series.select(

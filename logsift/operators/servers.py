@@ -6,7 +6,6 @@ never force-broadcast: every job first aggregates the lines per ``file_id``
 ``log_files`` and re-aggregates per server.  Spark and adaptive execution
 then broadcast ``log_files`` only when its measured size is under the
 session's broadcast threshold and fall back to a shuffle join otherwise.
-``web_servers`` is a fixed list of servers and is broadcast explicitly.
 Lines of unknown files keep ``server_id`` null.
 """
 
@@ -26,8 +25,8 @@ def attach_server(per_file: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def server_names(per_server: DataFrame, servers: DataFrame) -> DataFrame:
-    """Adds ``server_name`` from the fixed server list (null if unknown)."""
-    names = F.broadcast(servers.select("server_id", "server_name"))
+    """Adds ``server_name`` from the server list (null if unknown)."""
+    names = servers.select("server_id", "server_name")
     return per_server.join(names, "server_id", "left")
 
 
@@ -105,7 +104,8 @@ def missing_server_days(requests: DataFrame, files: DataFrame, servers: DataFram
     if span is None or span["first"] is None:
         return present.limit(0)
     first, last = F.lit(span["first"]), F.lit(span["last"])
-    active = servers.select(
+    in_span = (F.col("active_from") <= last) & (F.col("retired_on").isNull() | (F.col("retired_on") >= first))
+    active = servers.where(in_span).select(
         "server_id",
         F.explode(
             F.sequence(
@@ -113,7 +113,7 @@ def missing_server_days(requests: DataFrame, files: DataFrame, servers: DataFram
                 F.least(F.coalesce(F.col("retired_on"), last), last),
             )
         ).alias("date"),
-    ).where(F.col("date").between(first, last))
+    )
     return active.join(present, ["server_id", "date"], "left_anti")
 
 

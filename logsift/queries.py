@@ -323,7 +323,7 @@ def staged_month_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def request_volume_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     """Seven-day request forecast per server from its daily history."""
     daily = models.daily_volume(_requests(spark, folder), _files(spark, folder))
-    return models.forecast_volume(daily, horizon_days)
+    return models.forecast_volume(daily, horizon_days, _servers(spark, folder).select("server_id", "retired_on"))
 
 
 def crawler_host_detection(spark: SparkSession, folder: str) -> DataFrame:

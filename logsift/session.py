@@ -3,14 +3,12 @@ durable scratch space.
 
 Jobs that cut lineage (``DataFrame.checkpoint``) or need a folder of their
 own write under the cluster's shared checkpoint folder, read from the
-session's ``spark.checkpoint.dir``.  Only a local-mode session without that
-setting gets a private temporary folder; on a cluster the setting is required.
+session's ``spark.checkpoint.dir``, or under its warehouse folder where that is unset.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +30,11 @@ def build_session(app_name: str = "logsift", master: str | None = None) -> Spark
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job scratch output.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  A local
-    session without it gets a fresh temporary folder; a cluster session
-    without it is an error, since executors cannot share a local folder.
+    Uses ``spark.checkpoint.dir`` when the session names one, else a folder
+    in the session's warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,11 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
     if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
-            )
-        configured = tempfile.mkdtemp(prefix="logsift-checkpoint-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

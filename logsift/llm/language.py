@@ -87,7 +87,7 @@ class Model:
 
     def emissions(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Scores of all words, and where each text's words begin."""
-        scores, sizes = [np.zeros((0, len(self.languages)), np.float32)], []
+        scores, sizes = [np.zeros((0, self.weights.shape[1]), np.float32)], []
         for group in grouped(texts, FEATURES):
             words = split_words(group)
             sizes.append(np.diff(words.first))
@@ -102,7 +102,7 @@ class Model:
         for group in grouped(texts, CHAINS):
             scores, first = self.emissions(group)
             found, _ = forward_backward(scores, first, self.moves)
-            total = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(found, axis=0, dtype=float)])
+            total = np.concatenate([np.zeros((1, self.weights.shape[1])), np.cumsum(found, axis=0, dtype=float)])
             share = np.diff(total[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]
             best = share.argmax(axis=1)
             for text, i, row in zip(group, best, share):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logsift.session import materialize
 
 #: Vectors and queries that meet in one task, and the longest vectors that give first bounds.
-BLOCK, QUERIES, HEAD = 32_768, 4_096, 2_048
+BLOCK, QUERIES, HEAD = 16_384, 4_096, 2_048
 #: Queries and vectors that are scored at once.
 STEP_QUERIES, STEP_VECTORS = 256, 4_096
 
@@ -52,7 +52,7 @@ class Search:
 
     def __init__(self, rotation: np.ndarray, k: int):
         self.rotation, self.k = rotation, k
-        self.lead = max(1, len(rotation) // 4)
+        self.lead = max(1, len(rotation) // 2)
 
     def _split(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         turned = rows.astype(float) @ self.rotation
@@ -81,6 +81,8 @@ class Search:
                 most = q_lead @ lead[some].T + q_rest[:, None] * rest[some]
                 at, to = np.nonzero((most + slack[:, None] >= bound[:, None]) & (own[:, None] != ids[some]))
                 scores = self._exact(asked, vectors[some], at, to)
+                enough = scores >= bound[at]
+                at, to, scores = at[enough], to[enough], scores[enough]
                 top = np.concatenate([top, np.stack([at, ids[some][to], scores], axis=1)])
                 top = top[np.lexsort((top[:, 1], -top[:, 2], top[:, 0]))]
                 first = np.searchsorted(top[:, 0], top[:, 0])
@@ -94,8 +96,10 @@ class Search:
 
     @staticmethod
     def _exact(queries, vectors, at, to) -> np.ndarray:
-        if len(at) * 8 > len(queries) * len(vectors) and abs(queries).max() * float(abs(vectors).max()) * queries.shape[1] < 2**53:
-            return np.rint(queries.astype(float) @ vectors.T.astype(float)).astype(np.int64)[at, to]
+        """Integer products of the pairs; where most are asked for, all at once in exact doubles."""
+        small = abs(queries).max() * float(abs(vectors).max()) * queries.shape[1] < 2**53
+        if small and len(at) * 32 > len(queries) * len(vectors):
+            return (queries.astype(float) @ vectors.T.astype(float))[at, to].astype(np.int64)
         cuts = range(0, len(at), 65_536)
         parts = [np.einsum("ij,ij->i", queries[at[i : i + 65_536]], vectors[to[i : i + 65_536]]) for i in cuts]
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)

@@ -8,10 +8,13 @@ folder under the session's checkpoint root (see ``logsift.session``).
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import deliveries, hosts, models, parse, profiles, reports, servers, sessions
-from logsift.plans import batch, ingest
+from logsift.plans import batch, corrections, ingest
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
 from logsift.sources.text import read_logs, with_line_numbers
@@ -318,6 +321,27 @@ def staged_month_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store).select(*ingest.STAGED_COLUMNS)
 
 
+# --- published and quarantined lines --------------------------------------------------
+
+def month_close_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Published monthly counts that late log files changed."""
+    store = scratch_dir(spark, "published-counts")
+    return corrections.month_close_corrections(spark, _lines(spark, folder), _files(spark, folder), store)
+
+
+def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed lines read again, with those that only carry a referrer and agent recovered."""
+    table = scratch_dir(spark, "recovered-requests")
+    corrections.reprocess_quarantine(spark, _lines(spark, folder), table)
+    return corrections.reprocess_quarantine(spark, _lines(spark, folder), table)
+
+
+def publishable_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log with pseudonyms for hosts, under the key in LOG_PSEUDONYM_KEY or else a new one."""
+    key = os.environ.get("LOG_PSEUDONYM_KEY") or secrets.token_hex(32)
+    return corrections.publish_log(_lines(spark, folder), scratch_dir(spark, "publishable-log"), key)
+
+
 # --- learned views -------------------------------------------------------------------
 
 def request_volume_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:

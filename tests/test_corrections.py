@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from logsift.operators import models, servers
-from logsift.plans import batch, ingest
+from conftest import spark_rows
+from logsift.operators import models, parse, servers
+from logsift.plans import batch, corrections, ingest
 from logsift.streaming import changelog
 
 
@@ -69,3 +70,38 @@ def test_forecast_covers_the_same_days_for_all_servers_in_service(spark):
     assert days(1) == days(2) == [18, 19, 20, 21, 22, 23, 24]
     assert days(3) == [18, 19]
     assert all(abs(r["forecast_requests"] - 100) < 1e-6 for r in got)
+
+
+def test_counts_changed_after_month_close(spark, scratch):
+    at = lambda month, day, hour: dt.datetime(2024, month, day, hour)
+    files = spark.createDataFrame([(1, "a", at(3, 1, 0)), (2, "b", at(3, 2, 0))], "file_id bigint, file_name string, delivered_at timestamp")
+    rows = [(1, 1, _line(5, "a"), at(4, 1, 23)), (1, 2, _line(5, "a"), at(4, 2, 0)), (1, 3, _line(6, "a"), at(3, 7, 0))]
+    rows += [(2, 1, _line(7, "a"), at(4, 9, 0)), (1, 1, _line(5, "a"), at(4, 1, 23))]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, value string, received_at timestamp")
+    for _ in range(2):
+        found = corrections.month_close_corrections(spark, lines, files, f"{scratch}/published").collect()
+        assert {(r["date"].day, r["published_count"], r["final_count"]) for r in found} == {(5, 1, 2), (7, 0, 1)}
+
+
+def test_combined_lines_are_recovered_once(spark, scratch):
+    good = _line(5, "a")
+    values = [good, f'{good} "-" "agent x"\r', f'{good} "" ""', f'{good} "one"', 'junk "-" "agent"', ""]
+    lines = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "file_id bigint, line_no bigint, value string")
+    for _ in range(2):
+        got = {r["line_no"]: r for r in corrections.reprocess_quarantine(spark, lines, scratch).collect()}
+    assert {i: (r["referrer"], r["agent"], r["url"]) for i, r in got.items() if r["recovered"]} == {1: ("-", "agent x", "/a"), 2: ("", "", "/a")}
+    assert all(r["reason"] and r["url"] is None for r in got.values() if not r["recovered"]) and set(got) == {1, 2, 3, 4, 5}
+    assert changelog.committed_rows(spark, scratch).count() == 3
+
+
+def test_public_copy_hides_hosts_and_keeps_reports(spark, scratch):
+    # Made-up hosts and a made-up key.
+    values = ['one.example bob x [05/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.0" 500 1', '[05/Mar/2024:10:00:00 +0000] "GET /b HTTP/1.0" 200 1\r']
+    lines = spark.createDataFrame([(1, i, v) for i, v in enumerate([*values, values[0], "bad"])], "file_id bigint, line_no bigint, value string")
+    copy = corrections.publish_log(lines, f"{scratch}/copy", "key")
+    got = [r["value"] for r in copy.orderBy("line_no").collect()]
+    hosts = [v.split(" ")[0] for v in got]
+    assert hosts[0] == hosts[2] != hosts[1] and all(h.isalnum() for h in hosts) and not any("bob" in v or "one." in v for v in got)
+    assert spark_rows(parse.request_table(copy)) == spark_rows(parse.request_table(lines))
+    assert corrections.publishable_lines(lines, "other").first()["value"] not in got
+    assert sorted(r["value"] for r in spark.read.option("lineSep", "\n").text(f"{scratch}/copy").collect()) == sorted(got)

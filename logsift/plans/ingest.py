@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from logsift.operators import parse, reports
 from logsift.plans.batch import file_month
 from logsift.session import materialize, path_exists
+from logsift.sources.text import read_logs, with_line_numbers
 from logsift.streaming import changelog
 
 INGESTED_COLUMNS = ["file_name", "line_no", "file_id", "date", "method", "url", "code", "status"]
@@ -190,7 +191,14 @@ def merge_daily_counts(
     return run_batches(spark, lines, files, store, count_outputs, batch_files, max_batches, by_line=True)
 
 
-STAGED_COLUMNS = ["month", "server_id", "file_name", "file_id", "line_no", "value", "received_at"]
+STAGED_COLUMNS = ["month", "server_id", "file_name", "file_id", "line_no", "value", "delivered_at"]
+
+
+def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered lines of the text files, plain or gzip, in folders ``file_id=<id>`` under ``root``."""
+    numbered = with_line_numbers(read_logs(spark, f"{root.rstrip('/')}/file_id=*", with_path=True))
+    delivery = F.regexp_extract("file_path", r"/file_id=([0-9]+)/", 1).cast("long")
+    return numbered.select(delivery.alias("file_id"), "line_no", "value")
 
 
 def stage_months(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str, overwrite: bool = False) -> list[str]:
@@ -201,7 +209,7 @@ def stage_months(spark: SparkSession, lines: DataFrame, files: DataFrame, store:
     asked for; with it, only the months being staged are replaced.
     Returns the months written.
     """
-    meta = files.select("file_id", "server_id", "file_name", file_month().alias("month"))
+    meta = files.select("file_id", "server_id", "file_name", "delivered_at", file_month().alias("month"))
     staged = lines.join(meta, "file_id", "inner").select(*STAGED_COLUMNS)
     months = [r.month for r in staged.select("month").distinct().collect()]
     base = store.rstrip("/")

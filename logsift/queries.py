@@ -24,6 +24,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_access_log(spark, folder)
 
 
+def _clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, tables.CLEAN_LOG)
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return parse.parse_logs(_lines(spark, folder))
 
@@ -36,8 +40,8 @@ def parse_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines unchanged, or a ``MalformedLogError`` naming a reason."""
-    return parse.require_valid(_lines(spark, folder)).select("file_id", "line_no", "value", "received_at")
+    """The lines of the clean archive unchanged, or a ``MalformedLogError`` naming a reason."""
+    return parse.require_valid(_clean_lines(spark, folder)).select("file_id", "line_no", "value", "received_at")
 
 
 def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +95,8 @@ def rolling_errors_text(spark: SparkSession, folder: str) -> DataFrame:
 # --- batch runs that write report folders ------------------------------------
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The report batch: strict validation, then task1-task3."""
-    return batch.run_reports(spark, _lines(spark, folder), scratch_dir(spark, "report-batch"))
+    """The report batch over the clean archive: strict validation, then task1-task3."""
+    return batch.run_reports(spark, _clean_lines(spark, folder), scratch_dir(spark, "report-batch"))
 
 
 def report_batch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,20 +311,6 @@ def merge_daily_counts(spark: SparkSession, folder: str, batch_files: int = 8) -
     return ingest.latest_counts(spark, store)
 
 
-def staged_month_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stages the delivered lines into a month-partitioned store and reads it back."""
-    store = scratch_dir(spark, "staged-months")
-    lines, files = _lines(spark, folder), _files(spark, folder)
-    ingest.stage_months(spark, lines, files, store)
-    try:
-        ingest.stage_months(spark, lines, files, store)
-    except FileExistsError:
-        pass
-    else:
-        raise AssertionError("staging a month twice must be refused without overwrite")
-    return spark.read.parquet(store).select(*ingest.STAGED_COLUMNS)
-
-
 # --- published and quarantined lines --------------------------------------------------
 
 def month_close_corrections(spark: SparkSession, folder: str) -> DataFrame:

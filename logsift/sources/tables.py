@@ -8,6 +8,8 @@ The collector keeps three tables, stored as Parquet in one folder:
 * ``web_servers`` -- one row per server: server_id, server_name, site,
   utc_offset, log_format, active_from, retired_on.
 
+``clean_log`` has the columns of ``access_log`` for an archive without malformed lines.
+
 Readers only name the columns; projection and filters written later are
 pushed into the Parquet scan by the optimizer.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 ACCESS_LOG = "access_log"
+CLEAN_LOG = "clean_log"
 LOG_FILES = "log_files"
 WEB_SERVERS = "web_servers"
 

@@ -42,18 +42,25 @@ def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> No
     record.write.mode("append").parquet(commits)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows as a new attempt and commits it.
+def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int) -> None:
+    """Writes one batch's rows of several tables, by path, under a single commit.
 
     A batch that is committed already is left alone, so a replay after a restart
     changes nothing, whatever the clock of the restarted job says.
     """
-    done = chosen_attempts(df.sparkSession, f"{path.rstrip('/')}/commits")
+    spark = next(iter(tables.values())).sparkSession
+    done = chosen_attempts(spark, commits)
     if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
         return
     attempt = new_attempt()
-    write_attempt(df, path, batch_id, attempt)
-    commit(df.sparkSession, f"{path.rstrip('/')}/commits", batch_id, attempt)
+    for path, df in tables.items():
+        write_attempt(df, path, batch_id, attempt)
+    commit(spark, commits, batch_id, attempt)
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows as a new attempt and commits it, once."""
+    append_tables({path: df}, f"{path.rstrip('/')}/commits", batch_id)
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):

@@ -43,12 +43,29 @@ def _trigger(writer, available_now: bool):
 
 
 def start_parse_append(
-    lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, table: str, rejects: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Appends parsed valid lines (with received_at) to a Parquet request table."""
-    requests = parse.parse_logs(lines).select(*STREAM_REQUEST_COLUMNS)
-    writer = requests.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(table)
+    """Appends valid lines to a request table and malformed ones, with their reason, to ``rejects``.
+
+    Both tables of a micro-batch are committed together; read them with :func:`parsed_tables`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parts = {
+            table: parse.parse_logs(batch).select(*STREAM_REQUEST_COLUMNS),
+            rejects: parse.quarantine_lines(batch).select(*STREAM_REJECT_COLUMNS),
+        }
+        changelog.append_tables(parts, f"{table.rstrip('/')}/commits", batch_id)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now).start()
+
+
+def parsed_tables(spark: SparkSession, table: str, rejects: str) -> tuple[DataFrame, DataFrame]:
+    """The request table and the rejects that :func:`start_parse_append` has committed."""
+    commits = f"{table.rstrip('/')}/commits"
+    requests, bad = (changelog.committed_rows(spark, path, commits) for path in (table, rejects))
+    return requests.select(*STREAM_REQUEST_COLUMNS), bad.select(*STREAM_REJECT_COLUMNS)
 
 
 def start_quarantine(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -33,6 +33,10 @@ def daily_volume(requests: DataFrame, files: DataFrame) -> DataFrame:
     return materialize(requests.sparkSession, daily)
 
 
+#: Days of history from which a server's trend is trusted; with fewer its mean is carried on.
+TREND_DAYS = 14
+
+
 def forecast_volume(daily: DataFrame, horizon_days: int = 7, retired: DataFrame | None = None) -> DataFrame:
     """Forecasts ``requests`` per server for the ``horizon_days`` after the log's last day.
 
@@ -52,7 +56,7 @@ def forecast_volume(daily: DataFrame, horizon_days: int = 7, retired: DataFrame
         F.sum(t * y).alias("sty"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
+    slope = F.when((denom != 0) & (F.col("n") >= TREND_DAYS), (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
     fit = sums.withColumn("slope", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
     )

@@ -105,3 +105,10 @@ def test_public_copy_hides_hosts_and_keeps_reports(spark, scratch):
     assert spark_rows(parse.request_table(copy)) == spark_rows(parse.request_table(lines))
     assert corrections.publishable_lines(lines, "other").first()["value"] not in got
     assert sorted(r["value"] for r in spark.read.option("lineSep", "\n").text(f"{scratch}/copy").collect()) == sorted(got)
+
+
+def test_short_history_is_not_extrapolated(spark):
+    day = lambda n: dt.date(2024, 3, 1) + dt.timedelta(days=n)
+    rows = [(1, day(0), 10), (1, day(1), 500)] + [(2, day(i), 100) for i in range(60)]
+    daily = spark.createDataFrame(rows, "server_id bigint, date date, requests bigint")
+    assert {r["trend"] for r in models.forecast_volume(daily).collect() if r["server_id"] == 1} == {255.0}

@@ -288,7 +288,13 @@ def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_daily_summary(sessions.host_sessions(_detailed(spark, folder)))
+    return sessions.session_daily_summary(_detailed(spark, folder))
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of URLs requested directly after each other, every original line once."""
+    lines = deliveries.dedup_lines(_lines(spark, folder), _files(spark, folder))
+    return sessions.page_transitions(parse.with_details(parse.parse_logs(lines)))
 
 
 # --- incremental ingestion and staging ----------------------------------------------

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
@@ -185,64 +186,43 @@ def crawler_hosts(requests: DataFrame) -> DataFrame:
 
 
 def hourly_error_series(requests: DataFrame) -> DataFrame:
-    """Per failing URL, its z-normalised error counts over the hours with errors.
+    """Per failing URL its errors, worst hour, and a sparse vector of errors per hour.
 
-    Each series holds one value per hour in which anything failed, so its length
-    is set by the time span, and a line stamped years away adds one hour only.
+    A vector has a place for each hour in which anything failed, but holds only the
+    URL's own hours, so rarely failing URLs stay small however long the log is.
     """
     errors = requests.where(clf.is_error() & F.col("url").isNotNull()).withColumn(
         "_hour", F.floor(F.unix_seconds("instant") / 3600).cast("bigint")
     )
     per_hour = materialize(requests.sparkSession, errors.groupBy("url", "_hour").agg(F.count(F.lit(1)).alias("n")))
-    hours = sorted(row["_hour"] for row in per_hour.select("_hour").distinct().collect())
-    per_url = (
-        per_hour.groupBy("url")
-        .agg(F.sum("n").alias("errors"), F.map_from_entries(F.collect_list(F.struct("_hour", "n"))).alias("_m"))
-    )
-    dense = per_url.withColumn("_hours", F.lit(hours).cast("array<bigint>")).select(
-        "url",
-        "errors",
-        "_hours",
-        F.transform(
-            "_hours", lambda h: F.coalesce(F.col("_m")[h], F.lit(0)).cast("double")
-        ).alias("series"),
-    )
-    length = F.size("series").cast("double")
-    mean = F.aggregate("series", F.lit(0.0), lambda acc, x: acc + x) / length
-    with_mean = dense.withColumn("_mean", mean)
-    var = F.aggregate(
-        "series", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean"))
-    ) / length
-    with_sd = with_mean.withColumn("_sd", F.sqrt(var))
-    return with_sd.select(
-        "url",
-        "errors",
-        F.timestamp_seconds(
-            F.get("_hours", (F.array_position("series", F.array_max("series")) - 1).cast("int")) * 3600
-        ).alias("peak_hour"),
-        F.transform(
-            "series", lambda x: F.when(F.col("_sd") > 0, (x - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
-        ).alias("series"),
+    # One row per hour of the log's time span: few enough to be numbered in one task.
+    hours = per_hour.select("_hour").distinct().withColumn("_at", F.row_number().over(Window.orderBy("_hour")) - 1)
+    size = per_hour.agg(F.countDistinct("_hour")).first()[0]
+    vector = F.udf(lambda cells: Vectors.sparse(size, [(c["_at"], float(c["n"])) for c in cells]), VectorUDT())
+    worst = F.max(F.struct("n", (-F.col("_hour")).alias("_earlier")))
+    return (
+        per_hour.join(hours, "_hour")
+        .groupBy("url")
+        .agg(F.sum("n").alias("errors"), worst.alias("_worst"), vector(F.collect_list(F.struct("_at", "n"))).alias("series"))
+        .select("url", "errors", F.timestamp_seconds(F.col("_worst._earlier") * -3600).alias("peak_hour"), "series")
     )
 
 
 def error_burst_clusters(requests: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
-    """Groups failing URLs whose hourly error series move together.
+    """Groups failing URLs whose errors fall in the same hours.
 
-    k-means on z-normalised series: the squared distance between two such
-    series is 2·H·(1 - correlation), so nearby series are correlated ones.
+    k-means by the angle between the hourly series, so that URLs which fail together
+    are close however often each fails.  Every failing URL is in one cluster.
     Output: url, errors, peak_hour, cluster, cluster_urls.
     """
-    series = materialize(requests.sparkSession, hourly_error_series(requests)).withColumn(
-        "features", array_to_vector("series")
-    )
+    series = materialize(requests.sparkSession, hourly_error_series(requests))
     count = series.count()
     if count == 0:
         return series.select(
             "url", "errors", "peak_hour", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("cluster_urls")
         )
     k = max(1, min(clusters, count))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(series)
-    assigned = model.transform(series).select("url", "errors", "peak_hour", "cluster")
+    kmeans = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="series", predictionCol="cluster")
+    assigned = kmeans.fit(series).transform(series).select("url", "errors", "peak_hour", "cluster")
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_urls"))
     return assigned.join(sizes, "cluster").select("url", "errors", "peak_hour", "cluster", "cluster_urls")

@@ -9,9 +9,11 @@ collapse hot hosts and paths before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
@@ -94,104 +96,98 @@ def forecast_volume(daily: DataFrame, horizon_days: int = 7, retired: DataFrame
     )
 
 
-# --- crawler and proxy hosts ---------------------------------------------------------
+# --- crawlers and proxies ---------------------------------------------------------
 
+HOST_KINDS = ["visitor", "crawler", "proxy"]
 HOST_FEATURES = [
     "log_requests",
     "log_urls",
     "url_ratio",
+    "requests_per_hour",
+    "days",
     "head_share",
     "error_share",
     "not_modified_share",
-    "active_hour_share",
+    "image_share",
     "night_share",
+    "robots",
 ]
 
 
 def host_features(requests: DataFrame) -> DataFrame:
-    """One row per client host with behaviour features and a robots.txt flag."""
-    per_host = materialize(requests.sparkSession, requests.groupBy("host").agg(
+    """One row per client host with what its requests look like."""
+    hour = clf.truncate_seconds("instant", 3600)
+    per_host = requests.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("url", 0.02).alias("urls"),
-        F.approx_count_distinct(F.date_trunc("hour", F.col("instant")), 0.02).alias("active_hours"),
-        clf.count_if(F.col("method") == F.lit("HEAD")).alias("heads"),
+        F.approx_count_distinct(hour, 0.02).alias("hours"),
+        F.approx_count_distinct("date", 0.02).alias("days"),
+        clf.count_if(F.col("method") == "HEAD").alias("heads"),
         clf.count_if(clf.is_error()).alias("errors"),
-        clf.count_if(F.col("code") == F.lit("304")).alias("not_modified"),
-        clf.count_if((F.col("hour") < 6)).alias("night"),
+        clf.count_if(F.col("status") == 304).alias("not_modified"),
+        clf.count_if(F.col("url").rlike(r"(?i)\.(gif|jpe?g|png|xbm|ico)$")).alias("images"),
+        clf.count_if(F.col("hour") < 6).alias("night"),
         clf.count_if(F.col("url").startswith("/robots.txt")).alias("robots"),
-        F.min("instant").alias("_first"),
-        F.max("instant").alias("_last"),
-    ))
-    span = per_host.agg(
-        ((F.unix_seconds(F.max("_last")) - F.unix_seconds(F.min("_first"))) / 3600 + 1).alias("span")
-    ).first()["span"]
+    )
     n = F.col("requests").cast("double")
-    return per_host.withColumn("span", F.lit(span or 1.0)).select(
+    return per_host.select(
         "host",
         "requests",
         F.log1p(n).alias("log_requests"),
-        F.log1p(F.col("urls").cast("double")).alias("log_urls"),
+        F.log1p("urls").alias("log_urls"),
         (F.col("urls") / n).alias("url_ratio"),
+        (n / F.col("hours")).alias("requests_per_hour"),
+        F.log1p("days").alias("days"),
         (F.col("heads") / n).alias("head_share"),
         (F.col("errors") / n).alias("error_share"),
         (F.col("not_modified") / n).alias("not_modified_share"),
-        F.least(F.lit(1.0), F.col("active_hours") / F.col("span")).alias("active_hour_share"),
+        (F.col("images") / n).alias("image_share"),
         (F.col("night") / n).alias("night_share"),
-        (F.col("robots") > 0).cast("double").alias("label"),
+        (F.col("robots") > 0).cast("double").alias("robots"),
     )
 
 
-def fit_crawler_model(features: DataFrame, reg: float = 0.01):
-    """Logistic regression learning hosts that fetch robots.txt from their behaviour.
+def fit_host_kinds(features: DataFrame, notes: DataFrame, seed: int = 7) -> PipelineModel:
+    """Learns from operators' notes (host, kind) how visitors, crawlers and proxies behave.
 
-    Fetching robots.txt is how well-behaved crawlers announce themselves; the
-    model learns the behaviour that goes with it (volume, breadth of URLs,
-    round-the-clock activity, HEAD and conditional requests) from features
-    that exclude the robots.txt fetch itself, so it can flag hosts that act
-    the same way without announcing it.
+    Notes without a kind, or on hosts without requests, are passed over.
     """
-    assembled = VectorAssembler(inputCols=HOST_FEATURES, outputCol="raw").transform(features)
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, weightCol="weight")
-    positives = assembled.agg(F.avg("label")).first()[0] or 0.0
-    balance = F.when(F.col("label") > 0, F.lit(0.5 / max(positives, 1e-9))).otherwise(
-        F.lit(0.5 / max(1.0 - positives, 1e-9))
+    kind = F.array_position(F.lit(HOST_KINDS), F.col("kind")) - 1
+    known = notes.where(F.col("kind").isin(HOST_KINDS)).select("host", kind.cast("double").alias("label"))
+    forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=3, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=HOST_FEATURES, outputCol="features"), forest]).fit(
+        features.join(known, "host")
     )
-    model = lr.fit(scaler.transform(assembled).withColumn("weight", balance))
-    return scaler, model
 
 
-def flag_crawlers(features: DataFrame, scaler, model, threshold: float = 0.5) -> DataFrame:
-    """Scores hosts: crawler_score (probability) and is_crawler."""
-    assembled = VectorAssembler(inputCols=HOST_FEATURES, outputCol="raw").transform(features)
-    scored = model.transform(scaler.transform(assembled))
-    score = vector_to_array("probability")[1]
-    return scored.select(
+def host_kinds(features: DataFrame, model: PipelineModel) -> DataFrame:
+    """Likeliest kind of each host, the probability that it is no visitor, and a flag for those hosts."""
+    kind = F.element_at(F.lit(HOST_KINDS), F.col("prediction").cast("int") + 1)
+    return model.transform(features).select(
         "host",
         "requests",
-        F.col("label").cast("boolean").alias("fetched_robots"),
-        score.alias("crawler_score"),
-        (score >= threshold).alias("is_crawler"),
+        kind.alias("kind"),
+        (1 - vector_to_array("probability")[0]).alias("score"),
+        (F.col("prediction") > 0).alias("flagged"),
     )
 
 
-def crawler_hosts(requests: DataFrame) -> DataFrame:
-    """Fits the crawler model on all hosts and flags each host."""
-    features = host_features(requests)
-    scaler, model = fit_crawler_model(features)
-    return flag_crawlers(features, scaler, model)
+def crawler_hosts(requests: DataFrame, notes: DataFrame) -> DataFrame:
+    """Flags crawlers and proxies among all hosts, as learned from the hosts with notes."""
+    features = materialize(requests.sparkSession, host_features(requests))
+    return host_kinds(features, fit_host_kinds(features, notes))
 
 
 # --- endpoints failing together ----------------------------------------------------------
 
 
 def hourly_error_series(requests: DataFrame) -> DataFrame:
-    """Per failing URL its errors, worst hour, and a sparse vector of errors per hour.
+    """Per URL with server errors their number, worst hour, and a sparse vector of errors per hour.
 
     A vector has a place for each hour in which anything failed, but holds only the
     URL's own hours, so rarely failing URLs stay small however long the log is.
     """
-    errors = requests.where(clf.is_error() & F.col("url").isNotNull()).withColumn(
+    errors = requests.where(clf.is_server_error() & F.col("url").isNotNull()).withColumn(
         "_hour", F.floor(F.unix_seconds("instant") / 3600).cast("bigint")
     )
     per_hour = materialize(requests.sparkSession, errors.groupBy("url", "_hour").agg(F.count(F.lit(1)).alias("n")))
@@ -208,11 +204,23 @@ def hourly_error_series(requests: DataFrame) -> DataFrame:
     )
 
 
-def error_burst_clusters(requests: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
-    """Groups failing URLs whose errors fall in the same hours.
+def merged_centres(centres: np.ndarray, alike: float) -> list[int]:
+    """For each cluster centre the first one it is linked to by cosines of at least ``alike``."""
+    unit = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    group = list(range(len(unit)))
+    for i, j in np.argwhere(np.triu(unit @ unit.T >= alike, 1)).tolist():
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    return group
+
 
-    k-means by the angle between the hourly series, so that URLs which fail together
-    are close however often each fails.  Every failing URL is in one cluster.
+def error_burst_clusters(requests: DataFrame, pieces: int = 64, alike: float = 0.5, seed: int = 7) -> DataFrame:
+    """Groups URLs whose server errors fall in the same hours, as when they share a broken service.
+
+    k-means by the angle between hourly series first finds up to ``pieces`` small
+    clusters, in which URLs count by their errors; clusters with centres ``alike``
+    are then one, so the number of incidents need not be known.  Every URL with a
+    server error is in one cluster; those with a few stray errors share leftovers.
     Output: url, errors, peak_hour, cluster, cluster_urls.
     """
     series = materialize(requests.sparkSession, hourly_error_series(requests))
@@ -221,8 +229,12 @@ def error_burst_clusters(requests: DataFrame, clusters: int = 8, seed: int = 7)
         return series.select(
             "url", "errors", "peak_hour", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("cluster_urls")
         )
-    k = max(1, min(clusters, count))
-    kmeans = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="series", predictionCol="cluster")
-    assigned = kmeans.fit(series).transform(series).select("url", "errors", "peak_hour", "cluster")
+    kmeans = KMeans(
+        k=max(1, min(pieces, count)), seed=seed, distanceMeasure="cosine", featuresCol="series", predictionCol="piece", weightCol="weight"
+    )
+    weighted = series.withColumn("weight", F.col("errors").cast("double"))
+    model = kmeans.fit(weighted)
+    merged = F.lit(merged_centres(np.array(model.clusterCenters()), alike))
+    assigned = model.transform(weighted).select("url", "errors", "peak_hour", F.get(merged, F.col("piece")).alias("cluster"))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_urls"))
     return assigned.join(sizes, "cluster").select("url", "errors", "peak_hour", "cluster", "cluster_urls")

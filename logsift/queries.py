@@ -346,11 +346,16 @@ def request_volume_forecast(spark: SparkSession, folder: str, horizon_days: int
     return models.forecast_volume(daily, horizon_days, _servers(spark, folder).select("server_id", "retired_on"))
 
 
+def _archived(spark: SparkSession, folder: str) -> DataFrame:
+    return parse.with_details(parse.parse_logs(_clean_lines(spark, folder)))
+
+
 def crawler_host_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Client hosts scored and flagged as crawler- or proxy-like."""
-    return models.crawler_hosts(_detailed(spark, folder))
+    """Hosts of the archived log told apart as visitors, crawlers and proxies, learned from operators' notes."""
+    notes = tables.read_table(spark, folder, tables.HOST_LABELS)
+    return models.crawler_hosts(_archived(spark, folder), notes)
 
 
 def error_burst_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Failing URLs grouped by how their hourly error series move together."""
-    return models.error_burst_clusters(_detailed(spark, folder))
+    """URLs of the archived log grouped by the hours in which they fail together."""
+    return models.error_burst_clusters(_archived(spark, folder))

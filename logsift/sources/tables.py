@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 ACCESS_LOG = "access_log"
 CLEAN_LOG = "clean_log"
 LOG_FILES = "log_files"
+HOST_LABELS = "host_labels"
 WEB_SERVERS = "web_servers"
 
 

@@ -9,7 +9,8 @@ checkpoint folder, so it can be stopped and restarted at any point:
 * maintained result tables (reports kept current) run their aggregation in
   update mode and write each micro-batch's changed rows through
   ``changelog``, which makes replays harmless;
-* sessions and watermarked windows bound their state with a lateness limit.
+* visits are summed up from stored parts, so late lines join them at any time;
+* watermarked windows bound their state with a lateness limit.
 
 ``start_*`` functions return the started ``StreamingQuery``; callers choose
 the trigger (``availableNow`` drains what has landed and stops).
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import clf
-from logsift.operators import parse
+from logsift.operators import parse, sessions
 from logsift.streaming import changelog
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, value string, received_at timestamp"
@@ -192,32 +193,37 @@ def start_error_alerts(
 
 
 def start_host_sessions(
-    lines: DataFrame,
-    table: str,
-    checkpoint: str,
-    gap: str = "1800 seconds",
-    lateness: str = "1 hour",
-    available_now: bool = True,
+    lines: DataFrame, table: str, checkpoint: str, gap_seconds: int = sessions.GAP_SECONDS, available_now: bool = True
 ) -> StreamingQuery:
-    """Emits each client-host visit once it is closed under the lateness limit.
+    """Adds each micro-batch's lines, summed up per host, half hour and URL, to the parts of visits.
 
-    A visit ends after ``gap`` of silence; lines arriving later than the
-    watermark (largest instant seen minus ``lateness``) may be dropped.
+    Read the visits with :func:`host_visits`.  No state is kept between batches and
+    no line is too late, so visits do not depend on how lines fall into batches.
     """
-    sessions = (
-        parse.with_details(parse.parse_logs(lines))
-        .withWatermark("instant", lateness)
-        .groupBy("host", F.session_window("instant", gap).alias("session"))
-        .agg(
-            F.min("instant").alias("session_start"),
-            F.max("instant").alias("session_end"),
-            F.count(F.lit(1)).alias("requests"),
-            clf.count_if(clf.is_error()).alias("errors"),
-        )
-        .drop("session")
-    )
-    writer = sessions.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        requests = parse.with_details(parse.parse_logs(batch))
+        parts = sessions.visit_parts(requests, gap_seconds, F.max("received_at").alias("received_at"))
+        changelog.append_batch(parts, table, batch_id)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now).start()
+
+
+def host_visits(
+    spark: SparkSession, table: str, gap_seconds: int = sessions.GAP_SECONDS, lateness_days: int = 30
+) -> DataFrame:
+    """Visits from all lines that have arrived, with ``open`` for those that may still grow.
+
+    A visit closes once lines arrive that were received more than ``lateness_days``
+    after its end and the gap.  Should an even later line come, it is counted all the same.
+    """
+    parts = changelog.committed_rows(spark, table)
+    if parts is None:
+        raise FileNotFoundError(f"no committed batches under {table}")
+    latest = parts.agg(F.max("received_at")).first()[0]
+    closes = F.unix_seconds("session_end") + gap_seconds + lateness_days * 86400
+    return sessions.visits(parts, gap_seconds).withColumn("open", closes >= F.unix_seconds(F.lit(latest).cast("timestamp")))
 
 
 def dedup_batch(seen_table: str, files: DataFrame, retention_days: int = 30):

@@ -226,38 +226,37 @@ def host_visits(
     return sessions.visits(parts, gap_seconds).withColumn("open", closes >= F.unix_seconds(F.lit(latest).cast("timestamp")))
 
 
+#: File names fall into this many groups, by which emitted lines are looked up.
+NAME_GROUPS = 4096
+
+
 def dedup_batch(seen_table: str, files: DataFrame, retention_days: int = 30):
     """``foreachBatch`` function keeping each (file_name, line_no) once, first arrival first.
 
     Within a micro-batch the earliest arrival wins (received_at, then
     file_id).  Keys already emitted within ``retention_days`` of arrival
-    time (read back from the committed output itself) are dropped.
+    time (read back from the committed output itself) are dropped.  The output is
+    sorted by groups of file names, so the scan skips groups that the batch lacks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        meta = files.select("file_id", "file_name")
+        meta = files.select("file_id", "file_name", F.pmod(F.hash("file_name"), F.lit(NAME_GROUPS)).alias("name_group"))
+        named = batch.join(meta, "file_id")
         firsts = (
-            batch.join(meta, "file_id", "inner")
-            .groupBy("file_name", "line_no")
+            named.groupBy("name_group", "file_name", "line_no")
             .agg(F.min(F.struct("received_at", "file_id", "value")).alias("_first"))
-            .select(
-                "file_name",
-                "line_no",
-                F.col("_first.file_id").alias("file_id"),
-                F.col("_first.value").alias("value"),
-                F.col("_first.received_at").alias("received_at"),
-            )
+            .select("name_group", "file_name", "line_no", "_first.file_id", "_first.value", "_first.received_at")
         )
-        seen = changelog.committed_rows(spark, seen_table)
+        seen = changelog.committed_rows(batch.sparkSession, seen_table)
         if seen is not None:
-            horizon = batch.agg(F.min("received_at")).first()[0]
-            if horizon is not None:
+            horizon, groups = named.agg(F.min("received_at"), F.collect_set("name_group")).first()
+            if groups:
                 recent = seen.where(
-                    F.col("received_at") >= F.lit(horizon) - F.expr(f"INTERVAL {retention_days} DAYS")
+                    F.col("name_group").isin(groups)
+                    & (F.col("received_at") >= F.lit(horizon) - F.expr(f"INTERVAL {retention_days} DAYS"))
                 )
                 firsts = firsts.join(recent.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        changelog.append_batch(firsts, seen_table, batch_id)
+        changelog.append_batch(firsts.sortWithinPartitions("name_group"), seen_table, batch_id)
 
     return write
 

@@ -127,15 +127,17 @@ def run_monthly_reports(
     """Quarantine and the three reports per staged month, under ``output/<month>/``.
 
     Lines belong to the month of their file's day.  They are collapsed per file
-    before the files' months are joined, and one summary serves every month; the
-    month list itself is tiny (one entry per calendar month).
+    before the files' months are joined, and one summary serves every month, as does
+    one table of rejects; the month list itself is tiny (one entry per calendar month).
     """
     base = output.rstrip("/")
     per_file = summarize_lines(lines, keys=("file_id",))
     months_of = files.select("file_id", file_month().alias("month"))
     keys = ("month", "date", "method", "code", "url", "status")
     summary = materialize(spark, per_file.join(months_of, "file_id").groupBy(*keys).agg(F.sum(WEIGHT).alias(WEIGHT)))
-    rejected = lines_with_month(parse.quarantine_lines(lines), files).select("month", *parse.QUARANTINE_COLUMNS)
+    rejected = materialize(
+        spark, lines_with_month(parse.quarantine_lines(lines), files).select("month", *parse.QUARANTINE_COLUMNS)
+    )
     months = sorted(r.month or "unknown" for r in months_of.select("month").distinct().collect())
     names = ["task1", "task2", "task3", "rejects"]
     if not overwrite:

@@ -1,30 +1,18 @@
-"""Shared fixtures: a local Spark session and the test table folders.
-
-The folder holding the table sets (sf0.001, sf0.01, sf0.1 and odd) comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="logsift-tests-")
@@ -48,52 +36,3 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def _norm(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, float):
-        return round(v, 9)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(records) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
-
-
-def duck_rows(folder: str, sql: str, tables=("access_log", "log_files", "web_servers")) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, rows_of(cur.fetchall())
-
-
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, rows_of(tuple(r) for r in df.collect())
-
-
-def assert_same(df, folder: str, sql: str) -> None:
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(folder, sql)
-    assert s_cols == d_cols
-    assert len(s_rows) == len(d_rows)
-    assert s_rows == d_rows

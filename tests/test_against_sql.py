@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir
+from support import assert_same, data_dir
 from logsift import queries
 from logsift.oracle import duckdb_sql
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from support import spark_rows
 from logsift.operators import models, parse, servers
 from logsift.plans import batch, corrections, ingest
 from logsift.streaming import changelog

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck_rows
+from support import data_dir, duck_rows
 from logsift import queries
 from logsift.oracle import compose
 

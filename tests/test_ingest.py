@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, spark_rows
+from support import assert_same, data_dir, spark_rows
 from logsift.oracle import duckdb_sql
 from logsift.plans import ingest
 from logsift.sources import tables

@@ -2,7 +2,7 @@
 
 ``STAGES`` names the steps in order.  Each takes the documents that the step
 before it kept and returns those it keeps, with the same columns; the last returns
-the packing.  ``run`` writes every step's result as Parquet to the shared
+the packed sequences.  ``run`` writes every step's result as Parquet to the shared
 checkpoint folder and reads it back, so a lost executor never repeats earlier steps.
 
 Columns are renamed while a step runs, so extra columns of any name pass through.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm import exact_dedup, language, mixing, packing, simhash
 from logsift.llm.queries import language_model, tokenizer_path
-from logsift.session import materialize, scratch_dir
+from logsift.session import scratch_dir
 from logsift.sources.tables import read_table
 
 
@@ -68,7 +68,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the documents' tokens in training sequences of 1024 tokens.
+    """Packs the documents' token ids into training sequences of 1024 tokens.
 
     ``read_order`` says when to read a sequence so that the source mix holds: the place
     that the document at its start has in the mixed files.  It is null if ``docs`` does
@@ -77,7 +77,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     packed = packing.pack_sequences(docs, tokenizer_path(), capacity=1024, end_id=2)
     if not docs.inputFiles():
         return packed.withColumn("read_order", F.lit(None).cast("long"))
-    packed = materialize(spark, packed)
     file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
     place = F.shiftleft(F.coalesce(file, F.lit(0)), 40) + F.col("_metadata.row_index")
     places = docs.select(F.col("doc_id").alias("id"), place.alias("place")).groupBy("id").agg(F.min("place").alias("place"))

@@ -10,7 +10,8 @@ there are of each length, so the packing plan is made from at most
    used as often as its lengths allow.
 2. What is left is packed best-fit, longest pieces first.
 
-Each piece then finds its sequence from its rank among the pieces of its length.
+Each piece then finds its sequence from its rank among the pieces of its length and
+takes its token ids there, so a sequence is its pieces' ids in the order of their offsets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 import functools
 import json
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -35,7 +35,9 @@ from logsift.session import materialize
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded chunks that a Python worker remembers.
 REMEMBERED_CHUNKS = 400_000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Token ids that a batch of pieces holds before it is passed on.
+BATCH_IDS = 4_000_000
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -87,26 +89,40 @@ def _token_ids(path: str) -> TokenIds:
     return TokenIds(path)
 
 
+def _piece_batch(rows: list[tuple[int | None, int, int, int]], ids: list[bytes]) -> pa.RecordBatch:
+    """Rows (doc_id, piece, start, length) with their ids, which ``ids`` holds in the same order."""
+    columns = list(zip(*rows)) if rows else [()] * 4
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+    flat = b"".join(ids)
+    values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
+    bounds = pa.array(np.cumsum([0, *columns[3]]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.ListArray.from_arrays(bounds, values)],
+        names=["doc_id", "piece", "start", "length", "ids"],
+    )
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
-    """One row per piece of each document: its place in the document, length and checksum."""
+    """One row per piece of each document: its place in the document, length and token ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _token_ids(tokenizer).encode, array("I", [end_id]).tobytes()
         for batch in batches:
-            rows = []
+            rows, parts, held = [], [], 0
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(value.as_py() or "") + end
                 total = len(ids) // 4
                 stops = range((total - 1) % capacity + 1, total + 1, capacity)
                 start = 0
                 for piece, stop in enumerate(stops):
-                    rows.append((key, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                    rows.append((key, piece, start, stop - start))
                     start = stop
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
+                parts.append(ids)
+                held += total
+                if held >= BATCH_IDS:
+                    yield _piece_batch(rows, parts)
+                    rows, parts, held = [], [], 0
+            yield _piece_batch(rows, parts)
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(cut, PIECES)
 
@@ -210,8 +226,8 @@ def pack_sequences(
 ) -> DataFrame:
     """Assigns every piece of every document a sequence and an offset in it.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset.  A null
-    or empty text is a document of the end token alone.  Repeated rows are packed
+    Returns doc_id, piece, start, length, ids, sequence_id, offset, where ``ids`` are
+    the piece's token ids, the end token's included.  A null or empty text is a document of the end token alone.  Repeated rows are packed
     as often as they occur; other columns are ignored; no rows give no rows.
     """
     spark = docs.sparkSession

@@ -6,9 +6,13 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from logsift.llm import (
     exact_dedup,
@@ -74,9 +78,19 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(docs).drop("text")
 
 
+@F.arrow_udf(LongType())
+def ids_checksum(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each array of token ids as little-endian 32-bit numbers."""
+    flat, stops = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())
+    return pa.array([zlib.crc32(part) for part in np.split(flat, stops)[:-1]], pa.int64())
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document piece in training sequences of 1024 tokens."""
-    return packing.pack_sequences(read_table(spark, folder, "documents"), tokenizer_path(), capacity=1024, end_id=2)
+    """Place of every document piece in training sequences of 1024 tokens, with its ids' checksum."""
+    packed = packing.pack_sequences(read_table(spark, folder, "documents"), tokenizer_path(), capacity=1024, end_id=2)
+    return packed.select(
+        "doc_id", "piece", "start", "length", ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logsift.llm import simhash
+from logsift.llm.queries import tokenizer_path
 
 
 def test_stages_keep_columns_and_take_effect(spark, odd_docs, scratch):
@@ -27,6 +30,12 @@ def test_stages_keep_columns_and_take_effect(spark, odd_docs, scratch):
     packed = docs.collect()
     assert len({(r["doc_id"], r["piece"]) for r in packed if r["doc_id"] is not None}) >= len(near) - 1
     assert all(r["read_order"] is not None for r in packed)
+    # The output alone spells out every document: its pieces' ids, in order, up to the end token.
+    tokens, spelled = Tokenizer.from_file(tokenizer_path()), defaultdict(list)
+    pieces = {(r["doc_id"], r["piece"]): r["ids"] for r in packed if r["doc_id"] is not None}
+    for (doc_id, _), ids in sorted(pieces.items()):
+        spelled[doc_id] += ids
+    assert all(ids[-1] == 2 and tokens.decode(ids[:-1]) in near for ids in spelled.values())
 
 
 def test_no_documents_give_no_sequences(spark, no_docs, scratch):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logsift.llm import hilbert, mixing, packing
-from logsift.llm.queries import tokenizer_path
+from logsift.llm.queries import packed_sequences, tokenizer_path
 
 
 def test_schedule_keeps_every_lane_within_a_block_of_its_share():
@@ -91,10 +91,21 @@ def test_packing_is_gapless_and_near_the_bound(odd_docs, no_docs):
         ids = np.array(encode.encode(texts[doc_id], add_special_tokens=False).ids + [2], "<u4")
         own = sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["piece"])
         assert sum(r["length"] for r in own) == len(ids) and all(r["length"] == 64 for r in own[1:])
-        assert all(r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) for r in own)
+        assert all(r["ids"] == ids[r["start"] : r["start"] + r["length"]].tolist() for r in own)
     assert packing.pack_sequences(no_docs, tokenizer_path()).count() == 0
 
 
+def test_checksums_are_those_of_the_packed_ids(spark, odd_docs, scratch):
+    odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(f"{scratch}/documents.parquet")
+    encode = Tokenizer.from_file(tokenizer_path())
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{scratch}/documents.parquet").collect()}
+    rows = packed_sequences(spark, scratch).collect()
+    assert {r["doc_id"] for r in rows} == set(texts)
+    for r in rows:
+        ids = np.array(encode.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [2], "<u4")
+        assert r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes())
+
+
 def fewest(sizes, capacity):
     """Fewest bins by trying all placements."""
     best = len(sizes)

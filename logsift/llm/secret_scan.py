@@ -25,7 +25,9 @@ NAMED = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
-PEM = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*KEY-----([A-Za-z0-9+/=\s]+)-----END (?:[A-Z0-9]+ )*KEY-----")
+#: Line ends of a key file, also as JSON and environment strings escape them.
+PEM_BREAK = re.compile(r"\s+|\\+[nr]")
+PEM = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nr])+)-----END (?:[A-Z0-9]+ )*KEY-----")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: In the order in which kinds that start at the same place are listed.
 KINDS = ("assign", "access", "hex", "pem_key", "der_key", "ssh_key", "signed_token")
@@ -80,7 +82,7 @@ def is_ssh_key(data: bytes) -> bool:
 def _decoded(run: str) -> bytes:
     """Bytes of a hexadecimal or base64 run; empty if it is neither."""
     try:
-        if re.fullmatch(r"(?:[0-9a-f]{2})+", run):
+        if re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", run):
             return bytes.fromhex(run)
         run = run.rstrip("=")
         return base64.b64decode(run + "=" * (-len(run) % 4), altchars=b"-_" if set(run) & {"-", "_"} else None)
@@ -109,7 +111,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             found.append((*m.span(), "ssh_key"))
     if "-----BEGIN " in text:
         for m in PEM.finditer(text):
-            data = _decoded("".join(m[1].split()))
+            data = _decoded(PEM_BREAK.sub("", m[1]))
             if is_der_key(data) or is_ssh_key(data):
                 found.append((*m.span(), "pem_key"))
     if "eyJ" in text:

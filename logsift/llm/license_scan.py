@@ -32,7 +32,9 @@ SENTENCES = {
     "This program is free software": "gpl-opening",
     "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl-terms",
     "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version": "gpl-3-or-later-terms",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version": "gpl-2-or-later-terms",
     "either version 2 of the License, or (at your option) any later version": "gpl-version-2-or-later",
+    "either version 3 of the License, or (at your option) any later version": "gpl-version-3-or-later",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd-grant",
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer": "bsd-source-clause",
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary-clause",
@@ -51,7 +53,14 @@ RULES = [
     (("bsd-grant", "bsd-source-clause", "bsd-binary-clause", "bsd-endorsement-clause"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source-clause", "bsd-binary-clause"), "BSD-2-Clause"),
     (("gpl-opening", "gpl-terms", "gpl-version-2-or-later"), "GPL-2.0-or-later"),
+    (("gpl-opening", "gpl-terms", "gpl-version-3-or-later"), "GPL-3.0-or-later"),
+    (("gpl-opening", "gpl-2-or-later-terms"), "GPL-2.0-or-later"),
     (("gpl-opening", "gpl-3-or-later-terms"), "GPL-3.0-or-later"),
+    # Headers that open with the program's own name.
+    (("gpl-terms", "gpl-version-2-or-later"), "GPL-2.0-or-later"),
+    (("gpl-terms", "gpl-version-3-or-later"), "GPL-3.0-or-later"),
+    (("gpl-2-or-later-terms",), "GPL-2.0-or-later"),
+    (("gpl-3-or-later-terms",), "GPL-3.0-or-later"),
     (("apache-2-notice", "apache-2-compliance", "apache-2-copy"), "Apache-2.0"),
     (("mit-grant", "mit-notice-clause"), "MIT"),
     (("isc-grant",), "ISC"),
@@ -66,34 +75,60 @@ RULES = [
 
 #: Where sentences end: at a stop before white space, a colon or semicolon, or an empty line.
 STOP = re.compile(r"(?<!\bv)[.!?]+(?=\s|$)|[:;]|\n\s*\n")
+#: Marks that begin the lines of comments.
+COMMENT = re.compile(r"^[ \t]*(?:[#*/;%!|<>\"'-]+|(?:dnl|rem)\b)", re.IGNORECASE | re.MULTILINE)
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+
+
 def normalised(sentence: str) -> str:
     return " ".join(WORD.findall(sentence.lower()))
 
 
 #: Identifiers by normalised sentence.
 KNOWN = {normalised(text): name for text, name in SENTENCES.items()}
+#: Every known sentence's first words, of any number.
+OPENINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words) + 1)}
 #: A text without any of these words holds no known sentence.
 CUE = re.compile(r"licen[sc]e|redistribut|permission|free software", re.IGNORECASE)
 
 
+def line_runs(lines: list[str]) -> Iterator[tuple[int, str]]:
+    """(number of lines, identifier or empty) of the longest known sentences among whole
+    lines, and of each line that is in none."""
+    words, at = [normalised(line) for line in lines], 0
+    while at < len(lines):
+        taken, name, run = 1, "", ""
+        for to in range(at, len(lines)):
+            run = f"{run} {words[to]}".strip()
+            if run not in OPENINGS:
+                break
+            if run in KNOWN:
+                taken, name = to + 1 - at, KNOWN[run]
+        yield taken, name
+        at += taken
+
+
 def sentences(text: str) -> Iterator[tuple[int, int, str]]:
     """(start, end, identifier or empty) of the sentences in order, without bare list marks.
 
     A sentence may run over line ends or stop at one, so where the whole is
-    unknown its lines are tried.
+    unknown its lines and runs of them are tried.  A line that holds only a comment's
+    mark is an empty one.
     """
     start = 0
-    for cut, stop in [*(m.span() for m in STOP.finditer(text)), (len(text), len(text))]:
-        whole = text[start:cut]
-        name = KNOWN.get(normalised(whole), "")
-        lines = [whole] if name else whole.split("\n")
-        for line in lines:
-            words = normalised(line)
-            if len(words) > 2:
-                end = start + len(line.rstrip())
-                yield start + len(line) - len(line.lstrip()), stop if end == cut else end, KNOWN.get(words, "")
-            start += len(line) + 1
+    plain = COMMENT.sub(lambda m: " " * len(m[0]), text)
+    for cut, stop in [*(m.span() for m in STOP.finditer(plain)), (len(text), len(text))]:
+        name = KNOWN.get(normalised(plain[start:cut]), "")
+        lines = plain[start:cut].split("\n")
+        at = 0
+        for taken, known in [(len(lines), name)] if name else line_runs(lines):
+            size = len("\n".join(lines[at : at + taken]))
+            part = text[start : start + size]
+            if len(normalised(plain[start : start + size])) > 2:
+                end = start + len(part.rstrip())
+                yield start + len(part) - len(part.lstrip()), stop if end == cut else end, known
+            start += size + 1
+            at += taken
         start = stop
 
 

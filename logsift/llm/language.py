@@ -4,8 +4,8 @@ Every word is scored for each language from hashed features: the word itself (a
 learned lexicon), its first and last three bytes, and all byte trigrams.  Learned
 transitions tie neighbouring words together, so short or ambiguous words follow their
 surroundings while real switches of language inside a text are kept.
-Forward-backward gives each word's probabilities; a text's language is the one with
-the largest share of its words.
+Forward-backward gives each word's probabilities; runs of words of one language are a
+text's spans, and its main language is the one with the largest share of its words.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from logsift.llm.words import STEP, Words, grouped, split_words, spread, word_ha
 
 BITS = 18
 UNKNOWN = "und"
+#: The words that ``split_words`` finds, in a text as it was given.
+WORD = re.compile("[A-Za-z'\x80-\U0010ffff]+")
 HAS_LETTER = re.compile(r"[^\W\d_]")
 #: Characters whose features, and whose chains, are held at once.
 FEATURES, CHAINS = 1_000_000, 12_000_000
@@ -96,20 +98,37 @@ class Model:
                 scores.append(np.add.reduceat(self.weights[feature], first, axis=0))
         return np.concatenate(scores), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language of each text and the share of its words that speak for it."""
-        names, shares = [], []
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, list[list[tuple[int, int, str, float]]]]:
+        """Language of each text, the share of its words that speak for it, and its spans.
+
+        Spans (start, end, language, probability) follow each other without gaps, in
+        characters.  Their probability is the mean of their words'.
+        """
+        names, shares, spans = [], [], []
         for group in grouped(texts, CHAINS):
             scores, first = self.emissions(group)
             found, _ = forward_backward(scores, first, self.moves)
             total = np.concatenate([np.zeros((1, self.weights.shape[1])), np.cumsum(found, axis=0, dtype=float)])
             share = np.diff(total[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]
             best = share.argmax(axis=1)
-            for text, i, row in zip(group, best, share):
+            label = found.argmax(axis=1)
+            switches = np.flatnonzero(np.diff(label)) + 1
+            inner = zip(np.searchsorted(switches, first[:-1], side="right"), np.searchsorted(switches, first[1:]))
+            for text, i, row, begin, end, (low, high) in zip(group, best, share, first, first[1:], inner):
                 known = bool(self.languages) and row[i] > 0 and HAS_LETTER.search(text)
                 names.append(self.languages[i] if known else UNKNOWN)
                 shares.append(min(1.0, float(row[i])) if known else 0.0)
-        return names, np.array(shares)
+                spans.append(self._spans(text, label, total, [begin, *switches[low:high], end]) if known else [])
+        return names, np.array(shares), spans
+
+    def _spans(self, text: str, label: np.ndarray, total: np.ndarray, cuts: list[int]) -> list[tuple[int, int, str, float]]:
+        """Spans of a text whose words ``cuts`` divides into runs of one language."""
+        places = [m.start() for m in WORD.finditer(text)] if len(cuts) > 2 else []
+        edges = [0, *(places[cut - cuts[0]] for cut in cuts[1:-1]), len(text)]
+        return [
+            (start, end, self.languages[k := label[a]], min(1.0, float(total[b, k] - total[a, k]) / int(b - a)))
+            for start, end, a, b in zip(edges, edges[1:], cuts, cuts[1:])
+        ]
 
 
 def fit(texts: list[str], labels: list[str], rounds: int = 3, rate: float = 0.2) -> Model:
@@ -185,14 +204,19 @@ def train(sample: DataFrame) -> Model:
 
 
 def language_of(text: Column, model: Model) -> Column:
-    """Struct (lang, score) of a text column.
+    """Struct (lang, score, spans) of a text column.
 
-    ``lang`` is "und", with score 0, for null texts and those without a letter, and
+    ``spans`` tells where which language is used, as an array of (start, end, lang,
+    probability); ``lang`` and ``score`` are the main language and its share of all words.
+    ``lang`` is "und", with score 0 and no spans, for null texts and those without a letter, and
     for all texts if the model has seen no labelled text.
     """
-    @F.pandas_udf("lang string, score double")
+    span = "struct<start: long, end: long, lang: string, probability: double>"
+
+    @F.pandas_udf(f"lang string, score double, spans array<{span}>")
     def predict(values: pd.Series) -> pd.DataFrame:
-        names, shares = model.predict(values.tolist())
-        return pd.DataFrame({"lang": names, "score": shares})
+        names, shares, spans = model.predict(values.tolist())
+        fields = ("start", "end", "lang", "probability")
+        return pd.DataFrame({"lang": names, "score": shares, "spans": [[dict(zip(fields, s)) for s in x] for x in spans]})
 
     return predict(F.coalesce(text, F.lit("")))

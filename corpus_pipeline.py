@@ -41,9 +41,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
+    """Keeps one row of each group of equal texts, also where ids repeat or are null."""
     rows, names = _renamed(docs)
-    return _restored(exact_dedup.mark_copies(rows, names["doc_id"], names["text"]).where("kept"), names)
+    kept = exact_dedup.mark_copies(rows, names["doc_id"], names["text"]).where("kept")
+    return _restored(kept.dropDuplicates(["text_sha256"]), names)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ def test_stages_keep_columns_and_take_effect(spark, odd_docs, scratch):
     language, exact, near, mixed = texts
     assert not any((t or "").strip() == "" for t in language) and sum(language.values()) == odd_docs.count() - 3
     assert set(exact) == set(language)
-    # A row that repeats an id is the same document, kept or dropped with it.
-    assert sum(exact.values()) <= len(exact) + 1
+    # Also of rows that repeat an id one is kept.
+    assert sum(exact.values()) == len(exact)
     codes = [simhash.fingerprint(t, 3) for t in near]
     assert all((a ^ b).bit_count() > 2 for i, a in enumerate(codes) for b in codes[:i])
     assert mixed == near
@@ -38,6 +38,15 @@ def test_stages_keep_columns_and_take_effect(spark, odd_docs, scratch):
     assert all(ids[-1] == 2 and tokens.decode(ids[:-1]) in near for ids in spelled.values())
 
 
+def test_equal_texts_are_kept_once_whatever_their_ids(spark, scratch):
+    # Made-up rows: a table loaded twice, and texts without ids.
+    rows = [(1, "one"), (2, "two"), (1, "one"), (2, "two"), (None, "three"), (None, "three"), (3, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_copies(spark, docs, scratch).collect()
+    assert sorted(r["text"] for r in kept) == ["one", "three", "two"]
+    assert {r["text"]: r["doc_id"] for r in kept} == {"one": 3, "two": 2, "three": None}
+
+
 def test_no_documents_give_no_sequences(spark, no_docs, scratch):
     no_docs.write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0

@@ -6,9 +6,10 @@ weight ``w`` is released at slot ``floor(i / w)`` and due by slot
 deadline meets every deadline (proportionate-fair scheduling), so at any point of
 the stream a source is less than one block away from its exact share.
 
-Weights are rounded to quotas of a period.  Within a stretch over which the same
-sources have blocks left, every period has the same schedule, so it is worked out
-once and each document computes its slot from its block number.
+Releases and deadlines follow the exact weights from the start of a stretch, over which
+the same sources have blocks left, to its end, so nothing adds up however long it is.
+The schedule is worked out once, with four bytes a block, and each document finds its
+slot from its block number.
 """
 
 from __future__ import annotations
@@ -25,63 +26,76 @@ from logsift.llm.prefix_sums import total_before
 from logsift.session import materialize
 
 
-def period_schedule(quotas: np.ndarray) -> np.ndarray:
-    """Rows (lane, release, deadline, slot) of one period, block by block in each lane.
+#: Weights are whole parts of this sum: far finer than a block in any stream.
+PARTS = 1 << 31
+#: Slots whose blocks are released together into the queue's input.
+AHEAD = 1 << 20
 
-    ``quotas[lane]`` blocks of each lane fill ``sum(quotas)`` slots.
+
+def released(parts: np.ndarray, slot: int) -> np.ndarray:
+    """Blocks of each lane that are released before ``slot``."""
+    return -(-slot * parts // parts.sum())
+
+
+def fair_order(parts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The lane of each slot until the first lane has no blocks left.
+
+    ``parts`` are whole-numbered weights; every lane has at least one block.
     """
-    length = int(quotas.sum())
-    blocks = sorted(
-        (i * length // q, -(-(i + 1) * length // q), lane, i) for lane, q in enumerate(map(int, quotas)) for i in range(q)
-    )
-    ready: list[tuple[int, int, int, int]] = []
-    out, at = [], 0
-    for slot in range(length):
-        while at < length and blocks[at][0] <= slot:
-            release, deadline, lane, i = blocks[at]
-            heapq.heappush(ready, (deadline, lane, i, release))
-            at += 1
-        deadline, lane, i, release = heapq.heappop(ready)
-        out.append((lane, i, release, deadline, slot))
-    return np.array(sorted(out), np.int64).reshape(-1, 5)[:, [0, 2, 3, 4]]
-
-
-def quotas_for(weights: np.ndarray, period: int) -> np.ndarray:
-    """Blocks of each lane in a period: weights rounded by largest remainder, one at least."""
-    exact = weights / weights.sum() * period
-    quotas = np.maximum(1, np.floor(exact)).astype(np.int64)
-    short = period - int(quotas.sum())
-    if short > 0:
-        quotas[np.argsort(quotas - exact, kind="stable")[:short]] += 1
-    return quotas
+    total, lanes = int(parts.sum()), len(parts)
+    length = int((-(-blocks * total // parts)).min())
+    order = np.empty(length, np.int32)
+    ready: list[int] = []
+    for begin in range(0, length, AHEAD):
+        end = min(begin + AHEAD, length)
+        low, high = (np.minimum(released(parts, slot), blocks) for slot in (begin, end))
+        count = high - low
+        lane = np.repeat(np.arange(lanes), count)
+        block = np.arange(len(lane)) - np.repeat(np.cumsum(count) - count - low, count)
+        release, due = block * total // parts[lane], -(-(block + 1) * total // parts[lane])
+        by_release = np.argsort(release, kind="stable")
+        # The deadline and the lane in one number: a lane's own blocks come in their order.
+        keys = (due * lanes + lane)[by_release].tolist()
+        stops = np.searchsorted(release[by_release], np.arange(begin, end), side="right").tolist()
+        at = 0
+        for slot, stop in enumerate(stops, begin):
+            while at < stop:
+                heapq.heappush(ready, keys[at])
+                at += 1
+            if not ready:  # only in the last slot, if several lanes run out together
+                return order[:slot]
+            order[slot] = heapq.heappop(ready) % lanes
+    return order
 
 
 class Timetable:
-    """Slots for all blocks of all lanes, as stretches of equal periods."""
+    """Slots for all blocks of all lanes, as stretches in which the same lanes have blocks left."""
 
-    def __init__(self, blocks: np.ndarray, weights: np.ndarray, period: int):
+    def __init__(self, blocks: np.ndarray, weights: np.ndarray):
         left, done = blocks.astype(np.int64), np.zeros(len(blocks), np.int64)
-        quotas = quotas_for(weights, period)
-        self.stretches: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]] = []
+        parts = np.maximum(1, np.rint(weights / weights.sum() * PARTS)).astype(np.int64)
+        self.stretches: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]] = []
         start = 0
         while left.any():
-            now = np.minimum(quotas, left)
-            times = int((left[now > 0] // now[now > 0]).min())
-            schedule = period_schedule(now)
-            first_row = np.concatenate([[0], np.cumsum(now)[:-1]])
-            self.stretches.append((done.copy(), now, first_row, schedule[:, 1:], start))
-            done, left = done + now * times, left - now * times
-            start += int(now.sum()) * times
-        self.on_target = next((s[4] for s in self.stretches if (s[1] < quotas).any()), start)
+            there = np.flatnonzero(left)
+            order = there[fair_order(parts[there], left[there])]
+            now = np.bincount(order, minlength=len(left))
+            slots = np.argsort(order, kind="stable").astype(np.int32)
+            share = np.where(left > 0, parts, 0)
+            self.stretches.append((done.copy(), now, np.cumsum(now) - now, slots, share, start))
+            done, left = done + now, left - now
+            start += len(order)
+        self.on_target = len(self.stretches[0][3]) if self.stretches else 0
 
     def look_up(self, lane: np.ndarray, block: np.ndarray) -> np.ndarray:
         """Columns release, deadline, slot of each (lane, block)."""
         out = np.zeros((len(lane), 3), np.int64)
-        for done, now, first_row, schedule, start in self.stretches:
-            here = np.flatnonzero((block >= done[lane]) & (now[lane] > 0))
-            at, quota = lane[here], now[lane[here]]
-            turn, i = np.divmod(block[here] - done[at], quota)
-            out[here] = schedule[first_row[at] + i] + (start + turn * now.sum())[:, None]
+        for done, now, first_row, slots, share, start in self.stretches:
+            i = block - done[lane]
+            here = np.flatnonzero((i >= 0) & (i < now[lane]))
+            at, i, total = lane[here], i[here], share.sum()
+            found = (i * total // share[at], -(-(i + 1) * total // share[at]), slots[first_row[at] + i])
+            out[here] = np.stack(found, axis=1) + start
         return out
 
 
@@ -93,7 +107,6 @@ def mix_sources(
     weights: Mapping[str | None, float] | None = None,
     evenness: float = 0.5,
     block: int = 8192,
-    period: int = 1000,
     lanes: int = 200,
 ) -> DataFrame:
     """Adds lane, block, release, deadline, slot and on_target to every row.
@@ -129,7 +142,7 @@ def mix_sources(
         rest = sizes[-1] / max(1, total) * sum(weights.values())
         shares = np.array([weights[r["_source"]] for r in largest] + [rest], float)
     shares = np.where(sizes > 0, np.maximum(shares, 1e-9), 1e-9)
-    table = Timetable(-(-sizes // block), shares, max(period, 2 * len(sizes)))
+    table = Timetable(-(-sizes // block), shares)
     on_target = table.on_target
 
     @F.pandas_udf("int")

@@ -19,9 +19,11 @@ def test_schedule_keeps_every_lane_within_a_block_of_its_share():
     draw = np.random.default_rng(2)
     for _ in range(20):
         quotas = draw.integers(1, 40, draw.integers(1, 12))
-        rows = mixing.period_schedule(quotas)
-        lane, release, deadline, slot = rows.T
-        assert sorted(slot) == list(range(quotas.sum()))
+        order = mixing.fair_order(quotas, quotas)
+        slot = np.argsort(order, kind="stable")
+        lane, block = order[slot], np.concatenate([np.arange(q) for q in quotas])
+        assert (np.bincount(order) == quotas).all()
+        release, deadline = block * quotas.sum() // quotas[lane], -(-(block + 1) * quotas.sum() // quotas[lane])
         assert (release <= slot).all() and (slot < deadline).all()
         given = np.zeros((len(quotas), quotas.sum()))
         given[lane, slot] = 1
@@ -29,10 +31,23 @@ def test_schedule_keeps_every_lane_within_a_block_of_its_share():
         assert (abs(given.cumsum(axis=1) - fair) < 1).all()
 
 
+def test_deviation_from_exact_weights_does_not_grow():
+    weights = np.array([1 / 3, 0.0001, *np.random.default_rng(5).dirichlet(np.ones(18)) * (2 / 3 - 0.0001)])
+    blocks = np.ceil(weights * 300_000).astype(np.int64) + 1
+    table = mixing.Timetable(blocks, weights)
+    lane, block = np.repeat(np.arange(20), blocks), np.concatenate([np.arange(n) for n in blocks])
+    release, deadline, slot = table.look_up(lane, block).T
+    assert sorted(slot) == list(range(blocks.sum())) and table.on_target >= 300_000
+    assert (release <= slot).all() and (slot < deadline).all()
+    order = lane[np.argsort(slot)][: table.on_target]
+    for i, weight in enumerate(weights):
+        assert abs(np.cumsum(order == i) - weight * np.arange(1, len(order) + 1)).max() < 1.001
+
+
 @pytest.mark.parametrize("weights", [None, {"s0": 3.0, "s1": 1.0}])
 def test_mix_places_every_block_once(odd_docs, no_docs, weights):
     size, key = F.octet_length("text"), F.xxhash64("doc_id")
-    rows = mixing.mix_sources(odd_docs, "source", size, key, weights, block=100, period=10, lanes=2).collect()
+    rows = mixing.mix_sources(odd_docs, "source", size, key, weights, block=100, lanes=2).collect()
     assert len(rows) == odd_docs.count()
     assert all(r["release"] <= r["slot"] < r["deadline"] for r in rows)
     lanes = defaultdict(set)

@@ -99,6 +99,16 @@ class Timetable:
         return out
 
 
+def group_turns(sources: pd.DataFrame) -> pd.DataFrame:
+    """For each block of a group's sources, which of the group's blocks it is."""
+    sources = sources.sort_values("_queue")
+    blocks = sources["blocks"].to_numpy(np.int64)
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    number = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    turn = Timetable(blocks, sources["weight"].to_numpy(float)).look_up(source, number)[:, 2]
+    return pd.DataFrame({"_of": sources["_queue"].to_numpy()[source], "_number": number, "_turn": turn})
+
+
 def mix_sources(
     rows: DataFrame,
     source: str,
@@ -113,9 +123,12 @@ def mix_sources(
 
     Reading rows by ``slot`` gives the mix.  ``weights`` are the target shares by
     volume; without them a source's share follows its volume to the power
-    ``evenness``, which lifts small sources.  The ``lanes`` largest sources have a
-    lane each; all others share one more, as do sources that ``weights`` leaves
-    out (with the share their volume has).  A null source is a source like any other.
+    ``evenness``, which lifts small sources.  Sources that ``weights`` leaves out have
+    the share of their volume.  A null source is a source like any other.
+
+    The ``lanes`` largest sources have a lane each.  The others are dealt to at most as
+    many groups with a lane each, and the same schedule gives a group's blocks to its
+    sources, which so stay less than two blocks away from their own shares.
 
     No row is dropped or repeated: when a source runs out, the others go on in
     proportion, and ``on_target`` is false from there.  Within a source rows
@@ -129,34 +142,50 @@ def mix_sources(
         rows.sparkSession, rows.select(*kept, F.col(source).alias("_source"), size.alias("_size"), spread.alias("_key"))
     )
     volumes = sized.groupBy("_source").agg(F.sum("_size").alias("volume"))
-    named = volumes if weights is None else volumes.where(
-        F.col("_source").isin([w for w in weights if w is not None]) | (F.col("_source").isNull() & F.lit(None in weights))
-    )
-    largest = named.orderBy(F.desc("volume"), "_source").limit(lanes).collect()
-    total = volumes.agg(F.sum("volume")).first()[0] or 0
-    numbers = {r["_source"]: i for i, r in enumerate(largest)}
-    sizes = np.array([r["volume"] for r in largest] + [total - sum(r["volume"] for r in largest)], np.int64)
     if weights is None:
-        shares = sizes.astype(float) ** evenness
+        weight = F.pow("volume", F.lit(evenness))
     else:
-        rest = sizes[-1] / max(1, total) * sum(weights.values())
-        shares = np.array([weights[r["_source"]] for r in largest] + [rest], float)
-    shares = np.where(sizes > 0, np.maximum(shares, 1e-9), 1e-9)
-    table = Timetable(-(-sizes // block), shares)
-    on_target = table.on_target
+        total = max(1, volumes.agg(F.sum("volume")).first()[0] or 0)
+        given = F.udf(lambda name: None if name not in weights else float(weights[name]), "double")
+        weight = F.coalesce(given("_source"), F.col("volume") * (sum(weights.values()) / total))
+    volumes = materialize(
+        rows.sparkSession,
+        volumes.select(
+            "_source", "volume", F.ceil(F.col("volume") / block).alias("blocks"), F.greatest(weight, F.lit(1e-9)).alias("weight")
+        ),
+    )
+    largest = volumes.orderBy(F.desc("volume"), "_source").limit(lanes).collect()
+    numbers = {r["_source"]: i for i, r in enumerate(largest)}
+    groups = min(lanes, -(-(volumes.count() - len(largest)) // lanes))
 
     @F.pandas_udf("int")
-    def lane_of(name: pd.Series) -> pd.Series:
-        return name.map(lambda s: numbers.get(s, len(numbers))).astype("int32")
+    def lane_of(name: pd.Series, code: pd.Series) -> pd.Series:
+        return pd.Series([numbers.get(s, len(numbers) + c % max(1, groups)) for s, c in zip(name, code)], dtype="int32")
+
+    lane = lane_of("_source", F.xxhash64("_source"))
+    # The source as a text that is never null.
+    queue = F.coalesce(F.concat(F.lit("="), F.col("_source").cast("string")), F.lit("")).alias("_queue")
+    small = volumes.select("*", lane.alias("lane"), queue).where(F.col("lane") >= len(numbers))
+    blocks = np.array([r["blocks"] for r in largest] + [0] * groups, np.int64)
+    shares = np.array([r["weight"] for r in largest] + [1e-9] * groups, float)
+    if groups:
+        for r in small.groupBy("lane").agg(F.sum("blocks").alias("blocks"), F.sum("weight").alias("weight")).collect():
+            blocks[r["lane"]], shares[r["lane"]] = r["blocks"], r["weight"]
+    table = Timetable(blocks, shares)
+    on_target = table.on_target
 
     @F.pandas_udf("release long, deadline long, slot long")
     def slot_of(lane: pd.Series, number: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(table.look_up(lane.to_numpy(), number.to_numpy()), columns=["release", "deadline", "slot"])
 
-    laned = materialize(rows.sparkSession, sized.withColumn("lane", lane_of("_source")))
-    return (
-        total_before(laned, "lane", F.col("_key"), F.col("_size"), "_before")
-        .withColumn("block", F.expr(f"_before div {block}"))
-        .withColumn("_at", slot_of("lane", "block"))
-        .select(*kept, "lane", "block", "_at.*", (F.col("_at.slot") < on_target).alias("on_target"))
+    laned = materialize(rows.sparkSession, sized.select("*", lane.alias("lane"), queue))
+    placed = total_before(laned, "_queue", F.col("_key"), F.col("_size"), "_before").withColumn(
+        "block", F.expr(f"_before div {block}")
+    )
+    if groups:
+        turns = small.groupBy("lane").applyInPandas(group_turns, "_of string, _number long, _turn long")
+        same = (F.col("_queue") == F.col("_of")) & (F.col("block") == F.col("_number"))
+        placed = placed.join(turns, same, "left").withColumn("block", F.coalesce("_turn", "block"))
+    return placed.withColumn("_at", slot_of("lane", "block")).select(
+        *kept, "lane", "block", "_at.*", (F.col("_at.slot") < on_target).alias("on_target")
     )

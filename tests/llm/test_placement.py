@@ -57,6 +57,18 @@ def test_mix_places_every_block_once(odd_docs, no_docs, weights):
     assert mixing.mix_sources(no_docs, "source", size, key, weights).count() == 0
 
 
+def test_sources_without_a_lane_keep_their_weights(spark):
+    weights = {f"w{i}": 1.0 + i % 4 for i in range(24)}
+    total = sum(weights.values())
+    rows = [(f"{name}-{i}", name) for name, weight in weights.items() for i in range(int(20 * weight))]
+    docs = spark.createDataFrame(rows, "id string, source string")
+    mixed = mixing.mix_sources(docs, "source", F.lit(100), F.xxhash64("id"), weights, block=100, lanes=5).collect()
+    order = np.array([r["source"] for r in sorted(mixed, key=lambda r: r["slot"])])
+    assert len({r["slot"] for r in mixed}) == len(mixed) == len(rows)
+    for name, weight in weights.items():
+        assert abs(np.cumsum(order == name) - weight / total * np.arange(1, len(order) + 1)).max() < 2
+
+
 def test_curve_visits_neighbouring_cells():
     for dimensions, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dimensions), axis=-1).reshape(-1, dimensions)

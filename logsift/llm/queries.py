@@ -24,12 +24,16 @@ from logsift.llm import (
     packing,
     secret_scan,
     simhash,
+    token_counts,
     toxicity,
+    vector_codes,
 )
 from logsift.llm.folds import held_out, learning_sample
 from logsift.sources.tables import read_table
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: Texts of more tokens than this do not fit the training window.
+WINDOW = 4096
 SHARDS = 40
 #: Most documents that the toxicity and the language model learn from.
 LABELLED, LABELLED_LANG = 20_000, 4_000
@@ -149,3 +153,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out("doc_id").alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for the training window."""
+    docs = read_table(spark, folder, "documents")
+    tokens = token_counts.token_count("text", os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > WINDOW
+    )
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every usable vector, its error, and that of all vectors with its label."""
+    vectors = read_table(spark, folder, "embeddings")
+    coded, books = vector_codes.compress(vectors, "vec_id", "embedding", "label", factor=256, parts=16, entries=64, rounds=2)
+    numbers = ",".join(map(str, books.ravel()))
+    return vector_codes.with_group_error(coded, "label").select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"),
+    )

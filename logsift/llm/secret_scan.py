@@ -93,7 +93,7 @@ def _decoded(run: str) -> bytes:
 def _is_signed_token(run: str) -> bool:
     try:
         header = json.loads(_decoded(run.split(".")[0]))
-    except ValueError:
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply to be a header
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

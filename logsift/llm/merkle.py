@@ -188,14 +188,18 @@ def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _paths_below(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
+def _paths_below(levels: list[DataFrame], roots: DataFrame | None = None) -> DataFrame:
     """The lowest blocks with ``above``, the path from each block's root upwards.
 
-    ``roots`` (of, start) holds the path above each tree's root.
+    ``roots`` (of, start) holds the path above each tree's root; without it there is none.
     """
     paths = None
     for level in reversed(levels):
-        whole = level.where("blocks = 1").join(roots, F.col("tree") == F.col("of")).select(*level.columns, F.col("start").alias("above"))
+        whole = level.where("blocks = 1")
+        if roots is None:
+            whole = whole.withColumn("above", F.array().cast(PATH))
+        else:
+            whole = whole.join(roots, F.col("tree") == F.col("of")).select(*level.columns, F.col("start").alias("above"))
         if paths is not None:
             lower = paths.select(F.col("tree").alias("of"), "position", F.col("path").alias("above"))
             inner = level.where("blocks > 1").join(lower, (F.col("tree") == F.col("of")) & (F.col("block") == F.col("position")))
@@ -249,8 +253,7 @@ def verify_documents(docs: DataFrame, doc_id: str, group: str, digest: Column, c
     groups = roots.select(F.lit(TOP).alias("tree"), F.col("tree").alias("group"), F.col("root").alias("digest"))
     groups = materialize(spark, _placed(groups, ["group"]))
     top = _levels(groups.select("tree", "position", "leaves", "digest", F.lit(None).cast("long").alias("id"), F.lit("").alias("claim")))
-    start = spark.range(1).select(F.lit(TOP).alias("of"), F.array().cast(PATH).alias("start"))
-    over = _paths_below(top, start).mapInArrow(_descend, f"tree string, position long, path {PATH}").drop("tree")
+    over = _paths_below(top).mapInArrow(_descend, f"tree string, position long, path {PATH}").drop("tree")
     starts = groups.join(over, "position").select(F.col("group").alias("of"), F.col("path").alias("start"), F.col("digest").alias("subroot"))
 
     blocks = _paths_below(levels, starts.select("of", "start"))

@@ -26,9 +26,8 @@ BITS = 18
 UNKNOWN = "und"
 #: The words that ``split_words`` finds, in a text as it was given.
 WORD = re.compile("[A-Za-z'\x80-\U0010ffff]+")
-HAS_LETTER = re.compile(r"[^\W\d_]")
 #: Characters whose features, and whose chains, are held at once.
-FEATURES, CHAINS = 1_000_000, 12_000_000
+FEATURES, CHAINS = 250_000, 1_000_000
 #: Words in a training chain, and words in a row taken from one document.
 CHAIN, RUN = 48, 16
 
@@ -98,8 +97,10 @@ class Model:
                 scores.append(np.add.reduceat(self.weights[feature], first, axis=0))
         return np.concatenate(scores), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, list[list[tuple[int, int, str, float]]]]:
-        """Language of each text, the share of its words that speak for it, and its spans.
+    def predict(
+        self, texts: list[str], with_spans: bool = False
+    ) -> tuple[list[str], np.ndarray, list[list[tuple[int, int, str, float]]]]:
+        """Language of each text, the share of its words that speak for it, and its spans if asked for.
 
         Spans (start, end, language, probability) follow each other without gaps, in
         characters.  Their probability is the mean of their words'.
@@ -115,10 +116,11 @@ class Model:
             switches = np.flatnonzero(np.diff(label)) + 1
             inner = zip(np.searchsorted(switches, first[:-1], side="right"), np.searchsorted(switches, first[1:]))
             for text, i, row, begin, end, (low, high) in zip(group, best, share, first, first[1:], inner):
-                known = bool(self.languages) and row[i] > 0 and HAS_LETTER.search(text)
+                known = bool(self.languages) and row[i] > 0 and any(map(str.isalpha, text))
                 names.append(self.languages[i] if known else UNKNOWN)
                 shares.append(min(1.0, float(row[i])) if known else 0.0)
-                spans.append(self._spans(text, label, total, [begin, *switches[low:high], end]) if known else [])
+                if with_spans:
+                    spans.append(self._spans(text, label, total, [begin, *switches[low:high], end]) if known else [])
         return names, np.array(shares), spans
 
     def _spans(self, text: str, label: np.ndarray, total: np.ndarray, cuts: list[int]) -> list[tuple[int, int, str, float]]:
@@ -203,20 +205,20 @@ def train(sample: DataFrame) -> Model:
     )
 
 
-def language_of(text: Column, model: Model) -> Column:
-    """Struct (lang, score, spans) of a text column.
+def language_of(text: Column, model: Model, with_spans: bool = False) -> Column:
+    """Struct (lang, score) of a text column: its main language and that language's share of all words.
 
-    ``spans`` tells where which language is used, as an array of (start, end, lang,
-    probability); ``lang`` and ``score`` are the main language and its share of all words.
-    ``lang`` is "und", with score 0 and no spans, for null texts and those without a letter, and
-    for all texts if the model has seen no labelled text.
+    ``with_spans`` adds ``spans``, which tells where which language is used, as an array of
+    (start, end, lang, probability).  ``lang`` is "und", with score 0 and no spans, for null texts
+    and those without a letter, and for all texts if the model has seen no labelled text.
     """
-    span = "struct<start: long, end: long, lang: string, probability: double>"
+    fields = ("start", "end", "lang", "probability")
+    spans_type = "array<struct<start: long, end: long, lang: string, probability: double>>"
 
-    @F.pandas_udf(f"lang string, score double, spans array<{span}>")
+    @F.pandas_udf("lang string, score double" + (f", spans {spans_type}" if with_spans else ""))
     def predict(values: pd.Series) -> pd.DataFrame:
-        names, shares, spans = model.predict(values.tolist())
-        fields = ("start", "end", "lang", "probability")
-        return pd.DataFrame({"lang": names, "score": shares, "spans": [[dict(zip(fields, s)) for s in x] for x in spans]})
+        names, shares, spans = model.predict(values.tolist(), with_spans)
+        found = pd.DataFrame({"lang": names, "score": shares})
+        return found.assign(spans=[[dict(zip(fields, s)) for s in x] for x in spans]) if with_spans else found
 
     return predict(F.coalesce(text, F.lit("")))

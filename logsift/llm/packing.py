@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from logsift.llm.prefix_sums import total_before
 from logsift.session import materialize
@@ -37,7 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED_CHUNKS = 400_000
 #: Token ids that a batch of pieces holds before it is passed on.
 BATCH_IDS = 4_000_000
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -90,18 +91,30 @@ def _token_ids(path: str) -> TokenIds:
 
 
 def _piece_batch(rows: list[tuple[int | None, int, int, int]], ids: list[bytes]) -> pa.RecordBatch:
-    """Rows (doc_id, piece, start, length) with their ids, which ``ids`` holds in the same order."""
+    """Rows (doc_id, piece, start, length) with their ids, which ``ids`` holds in the same order.
+
+    Ids travel in two bytes each if all of the batch's are small enough, else in four.
+    """
     columns = list(zip(*rows)) if rows else [()] * 4
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-    flat = b"".join(ids)
-    values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
-    bounds = pa.array(np.cumsum([0, *columns[3]]), pa.int32())
+    flat = np.frombuffer(b"".join(ids), np.uint32)
+    flat = flat.astype(np.uint16) if flat.max(initial=0) < 1 << 16 else flat
+    bounds = np.cumsum([0, *columns[3]], dtype=np.int32) * flat.itemsize
+    values = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(flat)])
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.ListArray.from_arrays(bounds, values)],
-        names=["doc_id", "piece", "start", "length", "ids"],
+        [*(pa.array(c, k) for c, k in zip(columns, kinds)), values], names=["doc_id", "piece", "start", "length", "ids"]
     )
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def _unpacked(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """Token ids of pieces as arrays."""
+    sizes = length.to_numpy()
+    parts = [np.frombuffer(part.as_buffer(), np.uint16 if len(part.as_buffer()) == 2 * n else np.uint32) for part, n in zip(ids, sizes)]
+    flat = np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat))
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
     """One row per piece of each document: its place in the document, length and token ids."""
 
@@ -227,8 +240,9 @@ def pack_sequences(
     """Assigns every piece of every document a sequence and an offset in it.
 
     Returns doc_id, piece, start, length, ids, sequence_id, offset, where ``ids`` are
-    the piece's token ids, the end token's included.  A null or empty text is a document of the end token alone.  Repeated rows are packed
-    as often as they occur; other columns are ignored; no rows give no rows.
+    the piece's token ids, the end token's included.  A null or empty text is a document of
+    the end token alone.  Repeated rows are packed as often as they occur; other columns are
+    ignored; no rows give no rows.
     """
     spark = docs.sparkSession
     pieces = materialize(spark, tokenize_pieces(docs, tokenizer, capacity, end_id, doc_id, text))
@@ -245,4 +259,5 @@ def pack_sequences(
         return pd.DataFrame({"sequence_id": runs[at, 2] + rank.to_numpy() - runs[at, 1], "offset": runs[at, 3]})
 
     ranked = total_before(pieces, "length", F.xxhash64("doc_id", "piece"), F.lit(1), "_rank")
-    return ranked.withColumn("_at", placed("length", "_rank")).select(*pieces.columns, "_at.*")
+    at = ranked.withColumn("_at", placed("length", "_rank"))
+    return at.select("doc_id", "piece", "start", "length", _unpacked("ids", "length").alias("ids"), "_at.*")

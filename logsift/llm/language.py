@@ -150,7 +150,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 3, rate: float = 0.2)
         words = split_words(group)
         if len(words.start):
             values, first = word_features(words)
-            feature.append(values)
+            feature.append(values.astype(np.int32))
             sizes.append(np.diff(first, append=len(values)))
             gold.append(np.array([languages.index(x) for x in labels[done : done + len(group)]])[words.text])
             runs.append((words.text + done) * 2**32 + (np.arange(len(words.text)) - words.first[words.text]) // RUN)

@@ -9,7 +9,7 @@ the optimizer prunes whatever a later step does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
@@ -73,6 +73,12 @@ def quarantine_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def malformed(row: Row) -> MalformedLogError:
+    """The error that names a malformed line's reason, and its place where known."""
+    where = ", ".join(f"{k}={v}" for k, v in row.asDict().items() if k != "reason")
+    return MalformedLogError(f"malformed log line ({row['reason']}){': ' + where if where else ''}")
+
+
 def require_valid(lines: DataFrame, value: str = "value") -> DataFrame:
     """Strict validation: fails on the first malformed line, else returns ``lines``.
 
@@ -85,7 +91,5 @@ def require_valid(lines: DataFrame, value: str = "value") -> DataFrame:
         .take(1)
     )
     if bad:
-        row = bad[0].asDict()
-        where = ", ".join(f"{k}={v}" for k, v in row.items() if k != "reason")
-        raise MalformedLogError(f"malformed log line ({row['reason']}){': ' + where if where else ''}")
+        raise malformed(bad[0])
     return lines

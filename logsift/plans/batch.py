@@ -2,13 +2,14 @@
 
 Plan
 ----
-1. **Rejects stay rows.**  Malformed lines are found by a filter and written as they
-   are, by the tasks that read them; equal lines are never brought together.
-   Strict mode fails with the reason of a malformed line before anything is written.
-2. **Valid lines are parsed once** and collapsed to a *summary*: the report keys (day,
-   method, status text, and the URL of 5xx lines) with the number of requests.
-   Partial aggregation does this within each task, however skewed hosts, paths or
-   days are.  The summary goes to the shared checkpoint folder and all reports read it.
+1. **The log is read once.**  Each line is validated and parsed in the same pass.
+   With quarantine, that pass stores a narrow table: the report fields of valid lines and the
+   whole of malformed ones.  Rejects stay rows all the way; equal lines are never brought together.
+2. **Valid lines are collapsed** to a *summary*: the report keys (day, method, status
+   text, and the URL of 5xx lines) with the number of requests.  Partial aggregation does
+   this within each task, however skewed hosts, paths or days are.  In strict mode the
+   summary also counts malformed lines by reason, and the run fails if there are any, before
+   anything is written.
 3. **Write** ``task1`` (server errors, JSON Lines), ``task2`` (daily profile,
    JSON Lines ordered by day) and ``task3`` (rolling error text ordered by
    window start).  Existing report folders are refused unless ``overwrite``
@@ -20,37 +21,67 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
 from logsift.operators import parse, reports
-from logsift.session import materialize
+from logsift.session import materialize, scratch_dir
 from logsift.sources import sinks
 
 WEIGHT = "weight"
+REPORT_FIELDS = ["date", "method", "code", "url"]
 RESULT_SCHEMA = "report string, rows bigint"
 MONTHLY_RESULT_SCHEMA = "month string, report string, rows bigint"
 
 
-def summarize_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Collapses the valid lines to a weighted request table.
+def structured(lines: DataFrame) -> DataFrame:
+    """One row per line: the report fields of valid lines, and what rejects keep of malformed ones.
+
+    ``reason`` is null for valid lines.  Their URL is kept for 5xx answers only.
+    """
+    parsed = parse.with_fields(parse.with_reason(lines))
+    valid = F.col("reason").isNull()
+    fields = {name: F.col(name) for name in REPORT_FIELDS} | {"url": F.when(clf.is_server_error("status"), F.col("url"))}
+    return parsed.select(
+        *[c for c in ("file_id", "line_no") if c in lines.columns],
+        "reason",
+        F.when(~valid, F.col("value")).alias("value"),
+        *[F.when(valid, column).alias(name) for name, column in fields.items()],
+    )
+
+
+def summarize(rows: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Collapses structured lines to a weighted request table.
 
     Output columns: ``keys``, date, method, code, url (5xx lines only), weight
-    (requests with a non-null method) and status.
+    (requests with a non-null method), ``more`` aggregates, and status.
     """
     return (
-        parse.parse_logs(lines)
-        .withColumn("url", F.when(clf.is_server_error("status"), F.col("url")))
-        .groupBy(*keys, "date", "method", "code", "url")
-        .agg(F.count("method").alias(WEIGHT))
+        rows.groupBy(*keys, *REPORT_FIELDS)
+        .agg(F.count("method").alias(WEIGHT), *more)
         .withColumn("status", clf.status("code"))
     )
 
 
-def rejects(lines: DataFrame) -> DataFrame:
-    """Malformed lines with their reason, one row per received copy."""
-    return parse.quarantine_lines(lines).select(*parse.QUARANTINE_COLUMNS)
+def _strict_summary(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The summary of a log without malformed lines; fails naming one if there are any."""
+    rows = structured(lines)
+    place = [c for c in ("file_id", "line_no") if c in rows.columns]
+    first = F.min(F.when(F.col("reason").isNotNull(), F.struct(*place, "reason"))).alias("_bad")
+    summary = materialize(spark, summarize(rows, ("reason",), first))
+    bad = summary.where(F.col("reason").isNotNull()).select("_bad.*").take(1)
+    if bad:
+        raise parse.malformed(bad[0])
+    return summary.drop("reason", "_bad")
+
+
+def _stored(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Structured valid and malformed lines, stored by one pass over the log."""
+    path = scratch_dir(spark, "structured-lines")
+    sinks.write_parquet(structured(lines), path)
+    rows = spark.read.parquet(path)
+    return rows.where(F.col("reason").isNull()), rows.where(F.col("reason").isNotNull())
 
 
 def report_tables(summary: DataFrame, min_count: int = 10) -> dict[str, tuple[DataFrame, str]]:
@@ -91,10 +122,12 @@ def run_reports(
     names = ["task1", "task2", "task3"] + (["rejects"] if quarantine else [])
     if not overwrite:
         sinks.refuse_existing(spark, [f"{base}/{n}" for n in names])
-    if not quarantine:
-        parse.require_valid(lines)
-    outputs = report_tables(materialize(spark, summarize_lines(lines)), min_count)
-    outputs["rejects"] = (rejects(lines), "parquet")
+    if quarantine:
+        valid, rejects = _stored(spark, lines)
+        outputs = report_tables(materialize(spark, summarize(valid)), min_count)
+        outputs["rejects"] = (rejects.select(*parse.QUARANTINE_COLUMNS), "parquet")
+    else:
+        outputs = report_tables(_strict_summary(spark, lines), min_count)
     counts = []
     for name in names:
         df, kind = outputs[name]
@@ -110,12 +143,6 @@ def file_month(file_name: str = "file_name") -> F.Column:
     return F.date_format(F.try_to_date(F.nullif(day, F.lit("")), "yyyyMMdd"), "yyyy-MM")
 
 
-def lines_with_month(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of known deliveries with the month of their file."""
-    meta = files.select("file_id", file_month().alias("month"))
-    return lines.join(meta, "file_id", "inner")
-
-
 def run_monthly_reports(
     spark: SparkSession,
     lines: DataFrame,
@@ -128,16 +155,15 @@ def run_monthly_reports(
 
     Lines belong to the month of their file's day.  They are collapsed per file
     before the files' months are joined, and one summary serves every month, as does
-    one table of rejects; the month list itself is tiny (one entry per calendar month).
+    one table of stored lines; the month list itself is tiny (one entry per calendar month).
     """
     base = output.rstrip("/")
-    per_file = summarize_lines(lines, keys=("file_id",))
+    valid, rejects = _stored(spark, lines)
     months_of = files.select("file_id", file_month().alias("month"))
-    keys = ("month", "date", "method", "code", "url", "status")
-    summary = materialize(spark, per_file.join(months_of, "file_id").groupBy(*keys).agg(F.sum(WEIGHT).alias(WEIGHT)))
-    rejected = materialize(
-        spark, lines_with_month(parse.quarantine_lines(lines), files).select("month", *parse.QUARANTINE_COLUMNS)
-    )
+    keys = ("month", *REPORT_FIELDS, "status")
+    per_file = summarize(valid, ("file_id",)).join(months_of, "file_id")
+    summary = materialize(spark, per_file.groupBy(*keys).agg(F.sum(WEIGHT).alias(WEIGHT)))
+    rejected = rejects.join(months_of, "file_id").select("month", *parse.QUARANTINE_COLUMNS)
     months = sorted(r.month or "unknown" for r in months_of.select("month").distinct().collect())
     names = ["task1", "task2", "task3", "rejects"]
     if not overwrite:

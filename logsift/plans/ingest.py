@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import parse, reports
@@ -194,33 +194,45 @@ def merge_daily_counts(
 STAGED_COLUMNS = ["month", "server_id", "file_name", "file_id", "line_no", "value", "delivered_at"]
 
 
+def _delivery(path: str) -> Column:
+    return F.regexp_extract(path, r"/file_id=([0-9]+)/", 1).cast("long").alias("file_id")
+
+
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
     """Numbered lines of the text files, plain or gzip, in folders ``file_id=<id>`` under ``root``."""
     numbered = with_line_numbers(read_logs(spark, f"{root.rstrip('/')}/file_id=*", with_path=True))
-    delivery = F.regexp_extract("file_path", r"/file_id=([0-9]+)/", 1).cast("long")
-    return numbered.select(delivery.alias("file_id"), "line_no", "value")
+    return numbered.select(_delivery("file_path"), "line_no", "value")
+
+
+def delivered_months(spark: SparkSession, root: str, files: DataFrame) -> list[str | None]:
+    """Months of the files under ``root``, from their names alone: no file is opened."""
+    paths = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/file_id=*").select(_delivery("path"))
+    months = files.join(paths.distinct(), "file_id", "left_semi").select(file_month().alias("month")).distinct()
+    return [row["month"] for row in months.collect()]
 
 
-def stage_months(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str, overwrite: bool = False) -> list[str]:
-    """Writes delivered lines, unparsed, to a line store partitioned by file month.
+def stage_months(spark: SparkSession, root: str, files: DataFrame, store: str, overwrite: bool = False) -> list[str]:
+    """Writes the delivered files' lines, unparsed, to a line store partitioned by file month.
 
-    The month is that of the day in the file's name (the server's local
-    day).  Months already in the store are refused unless ``overwrite`` is
-    asked for; with it, only the months being staged are replaced.
+    ``root`` holds the files as :func:`delivered_lines` reads them.  The month is that of the day
+    in the file's name (the server's local day).  Months already in the store are refused, before any
+    file is read, unless ``overwrite`` is asked for; with it, only the months being staged are replaced.
+    Files are read twice: to count the lines before each of their blocks, and to write them.
     Returns the months written.
     """
-    meta = files.select("file_id", "server_id", "file_name", "delivered_at", file_month().alias("month"))
-    staged = lines.join(meta, "file_id", "inner").select(*STAGED_COLUMNS)
-    months = [r.month for r in staged.select("month").distinct().collect()]
+    months = delivered_months(spark, root, files)
     base = store.rstrip("/")
     existing = [m for m in months if path_exists(spark, f"{base}/month={m if m is not None else '__HIVE_DEFAULT_PARTITION__'}")]
     if existing and not overwrite:
         raise FileExistsError(f"months already staged (ask for overwrite to replace): {', '.join(map(str, existing))}")
+    meta = files.select("file_id", "server_id", "file_name", "delivered_at", file_month().alias("month"))
     (
-        staged.write.mode("overwrite" if existing else "append")
+        delivered_lines(spark, root)
+        .join(meta, "file_id")
+        .select(*STAGED_COLUMNS)
+        .write.mode("overwrite" if existing else "append")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(base)
     )
     return sorted(str(m) for m in months)
-

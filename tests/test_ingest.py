@@ -69,15 +69,19 @@ def test_merged_counts_do_not_depend_on_batch_size(spark, scratch):
 
 def test_staging_refuses_existing_months(spark, scratch):
     folder = data_dir("sf0.001")
-    lines, files = tables.read_access_log(spark, folder), tables.read_log_files(spark, folder)
-    store = os.path.join(scratch, "staged")
-    months = ingest.stage_months(spark, lines, files, store)
+    files = tables.read_log_files(spark, folder)
+    lines = tables.read_access_log(spark, folder).select("file_id", "line_no", "value").distinct()
+    root, store = os.path.join(scratch, "delivered"), os.path.join(scratch, "staged")
+    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select("file_id", "value")
+    in_order.write.partitionBy("file_id").option("lineSep", "\n").text(root)
+    months = ingest.stage_months(spark, root, files, store)
+    assert len(months) == 2
     try:
-        ingest.stage_months(spark, lines, files, store)
+        ingest.stage_months(spark, root, files, store)
         raise AssertionError("expected refusal")
     except FileExistsError:
         pass
-    assert ingest.stage_months(spark, lines, files, store, overwrite=True) == months
-    staged = spark.read.parquet(store)
-    assert staged.count() == lines.join(files.select("file_id"), "file_id").count()
-    assert staged.where(F.col("value").endswith("\r")).count() == lines.where(F.col("value").endswith("\r")).count()
+    assert ingest.stage_months(spark, root, files, store, overwrite=True) == months
+    staged = spark.read.parquet(store).select("file_id", "line_no", "value")
+    known = lines.join(files.select("file_id"), "file_id")
+    assert staged.count() == known.count() and staged.exceptAll(known.select(*staged.columns)).isEmpty()

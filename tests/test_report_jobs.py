@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import data_dir, duck_rows
 from logsift import queries
 from logsift.oracle import compose, duckdb_sql
+from logsift.plans import batch
+from logsift.sources import tables
 
 SQL = duckdb_sql()
 
@@ -39,3 +42,21 @@ def test_monthly_reports_cover_each_month_alone(spark):
     assert sum(found[m, "rejects"] for m in months) == duck_rows(path, rejects)[1][0][0]
     windows = len(duck_rows(path, SQL["rolling_errors"])[1])
     assert windows <= sum(found[m, "task3"] for m in months) <= windows + 2 * 7
+
+
+@pytest.mark.parametrize("job", ["strict", "quarantine", "monthly"])
+def test_every_line_is_read_once(spark, scratch, job):
+    path = data_dir("sf0.001")
+    table = tables.CLEAN_LOG if job == "strict" else tables.ACCESS_LOG
+    lines, seen = tables.read_table(spark, path, table), spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        seen.add(1)
+        return value
+
+    watched = lines.withColumn("value", F.udf(noted, "string").asNondeterministic()("value"))
+    if job == "monthly":
+        batch.run_monthly_reports(spark, watched, tables.read_log_files(spark, path), scratch)
+    else:
+        batch.run_reports(spark, watched, f"{scratch}/{job}", quarantine=job == "quarantine")
+    assert seen.value == lines.count()

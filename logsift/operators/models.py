@@ -1,22 +1,18 @@
-"""Learned views of the traffic: volume forecasts, crawler hosts, error bursts.
+"""Learned views of the traffic: volume forecasts and crawler hosts.
 
 Each model is fitted on Spark: the forecast from aggregate sums (closed-form
-least squares), the crawler classifier and the burst clustering with Spark
-MLlib estimators on per-host and per-URL feature tables.  The feature
-tables hold one row per host or URL, built by partial aggregations that
-collapse hot hosts and paths before the shuffle.
+least squares), the crawler classifier with a Spark MLlib estimator on a table of
+features.  That table holds one row per host, built by partial aggregations that
+collapse hot hosts before the shuffle.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import clf
@@ -176,65 +172,3 @@ def crawler_hosts(requests: DataFrame, notes: DataFrame) -> DataFrame:
     """Flags crawlers and proxies among all hosts, as learned from the hosts with notes."""
     features = materialize(requests.sparkSession, host_features(requests))
     return host_kinds(features, fit_host_kinds(features, notes))
-
-
-# --- endpoints failing together ----------------------------------------------------------
-
-
-def hourly_error_series(requests: DataFrame) -> DataFrame:
-    """Per URL with server errors their number, worst hour, and a sparse vector of errors per hour.
-
-    A vector has a place for each hour in which anything failed, but holds only the
-    URL's own hours, so rarely failing URLs stay small however long the log is.
-    """
-    errors = requests.where(clf.is_server_error() & F.col("url").isNotNull()).withColumn(
-        "_hour", F.floor(F.unix_seconds("instant") / 3600).cast("bigint")
-    )
-    per_hour = materialize(requests.sparkSession, errors.groupBy("url", "_hour").agg(F.count(F.lit(1)).alias("n")))
-    # One row per hour of the log's time span: few enough to be numbered in one task.
-    hours = per_hour.select("_hour").distinct().withColumn("_at", F.row_number().over(Window.orderBy("_hour")) - 1)
-    size = per_hour.agg(F.countDistinct("_hour")).first()[0]
-    vector = F.udf(lambda cells: Vectors.sparse(size, [(c["_at"], float(c["n"])) for c in cells]), VectorUDT())
-    worst = F.max(F.struct("n", (-F.col("_hour")).alias("_earlier")))
-    return (
-        per_hour.join(hours, "_hour")
-        .groupBy("url")
-        .agg(F.sum("n").alias("errors"), worst.alias("_worst"), vector(F.collect_list(F.struct("_at", "n"))).alias("series"))
-        .select("url", "errors", F.timestamp_seconds(F.col("_worst._earlier") * -3600).alias("peak_hour"), "series")
-    )
-
-
-def merged_centres(centres: np.ndarray, alike: float) -> list[int]:
-    """For each cluster centre the first one it is linked to by cosines of at least ``alike``."""
-    unit = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    group = list(range(len(unit)))
-    for i, j in np.argwhere(np.triu(unit @ unit.T >= alike, 1)).tolist():
-        low, high = sorted((group[i], group[j]))
-        group = [low if g == high else g for g in group]
-    return group
-
-
-def error_burst_clusters(requests: DataFrame, pieces: int = 64, alike: float = 0.5, seed: int = 7) -> DataFrame:
-    """Groups URLs whose server errors fall in the same hours, as when they share a broken service.
-
-    k-means by the angle between hourly series first finds up to ``pieces`` small
-    clusters, in which URLs count by their errors; clusters with centres ``alike``
-    are then one, so the number of incidents need not be known.  Every URL with a
-    server error is in one cluster; those with a few stray errors share leftovers.
-    Output: url, errors, peak_hour, cluster, cluster_urls.
-    """
-    series = materialize(requests.sparkSession, hourly_error_series(requests))
-    count = series.count()
-    if count == 0:
-        return series.select(
-            "url", "errors", "peak_hour", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("cluster_urls")
-        )
-    kmeans = KMeans(
-        k=max(1, min(pieces, count)), seed=seed, distanceMeasure="cosine", featuresCol="series", predictionCol="piece", weightCol="weight"
-    )
-    weighted = series.withColumn("weight", F.col("errors").cast("double"))
-    model = kmeans.fit(weighted)
-    merged = F.lit(merged_centres(np.array(model.clusterCenters()), alike))
-    assigned = model.transform(weighted).select("url", "errors", "peak_hour", F.get(merged, F.col("piece")).alias("cluster"))
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_urls"))
-    return assigned.join(sizes, "cluster").select("url", "errors", "peak_hour", "cluster", "cluster_urls")

@@ -13,7 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import deliveries, hosts, models, parse, profiles, reports, servers, sessions
+from logsift.operators import bursts, deliveries, hosts, models, parse, profiles, reports, servers, sessions
 from logsift.plans import batch, corrections, ingest
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
@@ -358,4 +358,4 @@ def crawler_host_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_burst_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """URLs of the archived log grouped by the hours in which they fail together."""
-    return models.error_burst_clusters(_archived(spark, folder))
+    return bursts.error_burst_clusters(_archived(spark, folder))

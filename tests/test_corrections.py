@@ -81,6 +81,15 @@ def test_counts_changed_after_month_close(spark, scratch):
     for _ in range(2):
         found = corrections.month_close_corrections(spark, lines, files, f"{scratch}/published").collect()
         assert {(r["date"].day, r["published_count"], r["final_count"]) for r in found} == {(5, 1, 2), (7, 0, 1)}
+    # April closes with the next run; until then its counts are no corrections.
+    april = lambda no, hour, *received: (3, no, _line(10, "a").replace("Mar", "Apr").replace(":10:", f":{hour}:"), at(*received))
+    more = [april(1, 10, 4, 10, 12), (3, 2, _line(8, "a"), at(4, 11, 0))]
+    for rows, want in ((more, set()), ([april(3, 11, 5, 2, 0)], {(4, 10, 1, 2)})):
+        files = files.union(spark.createDataFrame([(3, "c", at(4, 10, 0))], files.schema)).distinct()
+        lines = lines.union(spark.createDataFrame(rows, lines.schema))
+        found = corrections.month_close_corrections(spark, lines, files, f"{scratch}/published").collect()
+        got = {(r["date"].month, r["date"].day, r["published_count"], r["final_count"]) for r in found}
+        assert got == {(3, 5, 1, 2), (3, 7, 0, 1), (3, 8, 0, 1)} | want
 
 
 def test_combined_lines_are_recovered_once(spark, scratch):
@@ -91,14 +100,20 @@ def test_combined_lines_are_recovered_once(spark, scratch):
         got = {r["line_no"]: r for r in corrections.reprocess_quarantine(spark, lines, scratch).collect()}
     assert {i: (r["referrer"], r["agent"], r["url"]) for i, r in got.items() if r["recovered"]} == {1: ("-", "agent x", "/a"), 2: ("", "", "/a")}
     assert all(r["reason"] and r["url"] is None for r in got.values() if not r["recovered"]) and set(got) == {1, 2, 3, 4, 5}
-    assert changelog.committed_rows(spark, scratch).count() == 3
+    assert corrections.stored_requests(spark, scratch).count() == 3
+    later = lines.union(spark.createDataFrame([(2, 1, good), (2, 2, f'{good} "-" "agent y"'), (2, 3, "junk")], lines.schema))
+    for _ in range(2):
+        assert corrections.reprocess_quarantine(spark, later, scratch).count() == 7
+        assert corrections.stored_requests(spark, scratch).count() == 5
 
 
 def test_public_copy_hides_hosts_and_keeps_reports(spark, scratch):
     # Made-up hosts and a made-up key.
     values = ['one.example bob x [05/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.0" 500 1', '[05/Mar/2024:10:00:00 +0000] "GET /b HTTP/1.0" 200 1\r']
     lines = spark.createDataFrame([(1, i, v) for i, v in enumerate([*values, values[0], "bad"])], "file_id bigint, line_no bigint, value string")
-    copy = corrections.publish_log(lines, f"{scratch}/copy", "key")
+    copy = corrections.publish_log(lines, f"{scratch}/copy", "secret-word")
+    plan = copy._jdf.queryExecution().toString()
+    assert "sha2" in plan and "secret-word" not in plan
     got = [r["value"] for r in copy.orderBy("line_no").collect()]
     hosts = [v.split(" ")[0] for v in got]
     assert hosts[0] == hosts[2] != hosts[1] and all(h.isalnum() for h in hosts) and not any("bob" in v or "one." in v for v in got)

@@ -37,16 +37,21 @@ def visit_parts(requests: DataFrame, gap_seconds: int = GAP_SECONDS, *more: Colu
     )
 
 
+def visit_starts(parts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """(host, slice, session_start): the visit that each of a host's slices belongs to."""
+    slices = parts.groupBy("host", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("host").orderBy("slice")
+    silence = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    begun = slices.withColumn("_begins", F.when(silence.isNull() | (silence > gap_seconds), F.col("first")))
+    return begun.select("host", "slice", F.last("_begins", ignorenulls=True).over(in_order).alias("session_start"))
+
+
 def visits(parts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per visit: host, start, end, requests, errors and distinct URLs.
 
     ``parts`` is read twice and should be a stored table.
     """
-    slices = parts.groupBy("host", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy("host").orderBy("slice")
-    silence = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
-    begun = slices.withColumn("_begins", F.when(silence.isNull() | (silence > gap_seconds), F.col("first")))
-    starts = begun.select("host", "slice", F.last("_begins", ignorenulls=True).over(in_order).alias("session_start"))
+    starts = visit_starts(parts, gap_seconds)
     return (
         parts.join(starts, ["host", "slice"])
         .groupBy("host", "session_start", "url")

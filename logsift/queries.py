@@ -13,8 +13,24 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import bursts, deliveries, hosts, models, parse, profiles, reports, servers, sessions
-from logsift.plans import batch, corrections, ingest
+from logsift.operators import (
+    bursts,
+    deliveries,
+    hosts,
+    importance,
+    models,
+    outages,
+    parse,
+    polling,
+    profiles,
+    reports,
+    servers,
+    sessions,
+    shifts,
+    templates,
+    visitors,
+)
+from logsift.plans import batch, corrections, ingest, merge
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
 from logsift.sources.text import read_logs, with_line_numbers
@@ -297,6 +313,44 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.page_transitions(parse.with_details(parse.parse_logs(lines)))
 
 
+def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs ranked by the visitors' steps that lead to them."""
+    return importance.page_importance(page_transitions(spark, folder))
+
+
+def visits_hit_by_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of the archived log that overlapped an outage, with what failed for them."""
+    return outages.visits_hit_by_outages(_archived(spark, folder))
+
+
+def returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts of each week of the archived log that came back in a later one, from stored daily sketches."""
+    store = scratch_dir(spark, "daily-hosts")
+    sinks.write_parquet(visitors.daily_hosts(_archived(spark, folder)), store)
+    return visitors.weekly_returns(spark.read.parquet(store))
+
+
+def polling_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts of the archived log that request at a fixed interval."""
+    return polling.polling_clients(_archived(spark, folder))
+
+
+def url_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The page that each URL stands for, without its parameters."""
+    return templates.url_templates(_requests(spark, folder))
+
+
+def error_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels of the server-error rate of the archived log's failing URLs, and when they began."""
+    return shifts.error_rate_shifts(_archived(spark, folder))
+
+
+def merged_site_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All servers' lines in true time order, also written as text by UTC day."""
+    out = scratch_dir(spark, "merged-log")
+    return merge.merge_site_log(spark, _lines(spark, folder), _files(spark, folder), out).select(*merge.MERGED_COLUMNS)
+
+
 # --- incremental ingestion and staging ----------------------------------------------
 
 def incremental_file_ingest(spark: SparkSession, folder: str, batch_files: int = 8) -> DataFrame:

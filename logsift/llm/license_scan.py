@@ -18,27 +18,21 @@ from pyspark.sql import functions as F
 
 #: Licence sentences and their identifiers, as published with the licences.
 SENTENCES = {
-    "Released under the MIT License": "mit-notice",
-    "Licensed under the MIT License": "mit-notice",
-    "This project is licensed under the MIT License": "mit-notice",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions": "mit-grant",
     "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software": "mit-notice-clause",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
-    "Licensed under the Apache License, Version 2.0": "apache-2-notice",
-    "Licensed under the Apache License, Version 2.0 (the \"License\")": "apache-2-notice",
     "you may not use this file except in compliance with the License": "apache-2-compliance",
     "You may obtain a copy of the License at": "apache-2-copy",
-    "This work is licensed under the GNU General Public License, version 3": "gpl-3-notice",
     "This program is free software": "gpl-opening",
-    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl-terms",
-    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version": "gpl-3-or-later-terms",
-    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version": "gpl-2-or-later-terms",
-    "either version 2 of the License, or (at your option) any later version": "gpl-version-2-or-later",
-    "either version 3 of the License, or (at your option) any later version": "gpl-version-3-or-later",
+    "This library is free software": "gpl-opening",
+    "This file is free software": "gpl-opening",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd-grant",
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer": "bsd-source-clause",
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary-clause",
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement-clause",
+    "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement-clause",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions": "zlib-grant",
+    "This is free and unencumbered software released into the public domain": "unlicense-grant",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2-notice",
     "Licensed under CC BY 4.0": "cc-by-notice",
     "Licensed under CC BY-SA 4.0": "cc-by-sa-notice",
@@ -48,24 +42,82 @@ SENTENCES = {
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-notice",
 }
 
+#: How a short notice opens, and the licence names that end it.
+NOTICE_OPENINGS = [
+    "Released under the",
+    "Licensed under the",
+    "Distributed under the",
+    "This project is licensed under the",
+    "This software is licensed under the",
+    "This software is released under the",
+    "This work is licensed under the",
+]
+NOTICES = {
+    "MIT License": "mit-notice",
+    "ISC License": "isc-notice",
+    "BSD 2-Clause License": "bsd-2-notice",
+    "BSD 3-Clause License": "bsd-3-notice",
+    "Apache License, Version 2.0": "apache-2-notice",
+    "Apache License, Version 2.0 (the \"License\")": "apache-2-notice",
+    "Boost Software License, Version 1.0": "boost-notice",
+    "Mozilla Public License 2.0": "mpl-2-notice",
+    "GNU General Public License, version 3": "gpl-3-notice",
+}
+SENTENCES |= {f"{opening} {name}": found for opening in NOTICE_OPENINGS for name, found in NOTICES.items()}
+
+#: The GNU licences and their versions, which share the wording of their headers.
+GNU = {
+    "gpl": ("GNU General Public License", ["2", "3"]),
+    "lgpl": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "agpl": ("GNU Affero General Public License", ["3"]),
+}
+
+
+def gnu_headers() -> tuple[dict[str, str], list[tuple[tuple[str, ...], str]]]:
+    """Sentences of the GNU licences' headers, and rules for them.
+
+    The version stands in the sentence with the terms or in one of its own, and many
+    headers open with the program's name instead of "This program".
+    """
+    known, rules = {}, []
+    for key, (name, versions) in GNU.items():
+        terms, publisher = f"you can redistribute it and/or modify it under the terms of the {name}", "as published by the Free Software Foundation"
+        known[f"{terms} {publisher}"] = f"{key}-terms"
+        for version in versions:
+            later = f"either version {version} of the License, or (at your option) any later version"
+            known |= {
+                later: f"gpl-version-{version}-or-later",
+                f"version {version} of the License": f"gpl-version-{version}-only",
+                f"{terms} {publisher}, {later}": f"{key}-{version}-or-later-terms",
+                f"{terms} version {version} {publisher}": f"{key}-{version}-only-terms",
+            }
+            full = version if "." in version else f"{version}.0"
+            for kind in ("or-later", "only"):
+                for opening in (("gpl-opening",), ()):
+                    rules.append(((*opening, f"{key}-terms", f"gpl-version-{version}-{kind}"), f"{key.upper()}-{full}-{kind}"))
+                    rules.append(((*opening, f"{key}-{version}-{kind}-terms"), f"{key.upper()}-{full}-{kind}"))
+    return known, rules
+
+
+GNU_SENTENCES, GNU_RULES = gnu_headers()
+SENTENCES |= GNU_SENTENCES
+
 #: Rules in order of preference: the sentences that must follow each other, and the licence.
 RULES = [
     (("bsd-grant", "bsd-source-clause", "bsd-binary-clause", "bsd-endorsement-clause"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source-clause", "bsd-binary-clause"), "BSD-2-Clause"),
-    (("gpl-opening", "gpl-terms", "gpl-version-2-or-later"), "GPL-2.0-or-later"),
-    (("gpl-opening", "gpl-terms", "gpl-version-3-or-later"), "GPL-3.0-or-later"),
-    (("gpl-opening", "gpl-2-or-later-terms"), "GPL-2.0-or-later"),
-    (("gpl-opening", "gpl-3-or-later-terms"), "GPL-3.0-or-later"),
-    # Headers that open with the program's own name.
-    (("gpl-terms", "gpl-version-2-or-later"), "GPL-2.0-or-later"),
-    (("gpl-terms", "gpl-version-3-or-later"), "GPL-3.0-or-later"),
-    (("gpl-2-or-later-terms",), "GPL-2.0-or-later"),
-    (("gpl-3-or-later-terms",), "GPL-3.0-or-later"),
+    *GNU_RULES,
     (("apache-2-notice", "apache-2-compliance", "apache-2-copy"), "Apache-2.0"),
     (("mit-grant", "mit-notice-clause"), "MIT"),
     (("isc-grant",), "ISC"),
+    (("zlib-grant",), "Zlib"),
+    (("unlicense-grant",), "Unlicense"),
     (("apache-2-notice",), "Apache-2.0"),
     (("mit-notice",), "MIT"),
+    (("isc-notice",), "ISC"),
+    (("bsd-2-notice",), "BSD-2-Clause"),
+    (("bsd-3-notice",), "BSD-3-Clause"),
+    (("boost-notice",), "BSL-1.0"),
     (("gpl-3-notice",), "GPL-3.0-only"),
     (("mpl-2-notice",), "MPL-2.0"),
     (("cc-by-notice",), "CC-BY-4.0"),
@@ -74,14 +126,23 @@ RULES = [
 ]
 
 #: Where sentences end: at a stop before white space, a colon or semicolon, or an empty line.
-STOP = re.compile(r"(?<!\bv)[.!?]+(?=\s|$)|[:;]|\n\s*\n")
+#: A stop before "nor" belongs to a name, as in "the name of Example Inc. nor the names".
+STOP = re.compile(r"(?<!\bv)[.!?]+(?=\s|$)(?!\s+nor\b)|[:;]|\n\s*\n")
 #: Marks that begin the lines of comments.
 COMMENT = re.compile(r"^[ \t]*(?:[#*/;%!|<>\"'-]+|(?:dnl|rem)\b)", re.IGNORECASE | re.MULTILINE)
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+#: The start of a sentence that names the copyright holder.
+HOLDER = re.compile(r"^neither the names? of .+? nor the names? of (?:its|their|any) contributors\b")
+#: A tag with a licence expression.
+TAG = re.compile(
+    r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9](?:[.+-]?\w)*\+?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9](?:[.+-]?\w)*\+?\)*)*)"
+)
 
 
 def normalised(sentence: str) -> str:
-    return " ".join(WORD.findall(sentence.lower()))
+    """Lower-case words with single blanks; any copyright holder's name becomes "the copyright holder"."""
+    words = " ".join(WORD.findall(sentence.lower()))
+    return HOLDER.sub("neither the name of the copyright holder nor the names of its contributors", words)
 
 
 #: Identifiers by normalised sentence.
@@ -89,7 +150,7 @@ KNOWN = {normalised(text): name for text, name in SENTENCES.items()}
 #: Every known sentence's first words, of any number.
 OPENINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words) + 1)}
 #: A text without any of these words holds no known sentence.
-CUE = re.compile(r"licen[sc]e|redistribut|permission|free software", re.IGNORECASE)
+CUE = re.compile(r"licen[sc]e|redistribut|permission|free software|public domain", re.IGNORECASE)
 
 
 def line_runs(lines: list[str]) -> Iterator[tuple[int, str]]:
@@ -136,7 +197,7 @@ def find_licenses(text: str) -> list[tuple[int, int, str, list[str]]]:
     """(start, end, licence, sentence identifiers) by place.
 
     Of the rules that match at a sentence the first in order counts, and its
-    sentences are used up.
+    sentences are used up.  A licence tag gives the expression that it holds.
     """
     if not CUE.search(text):
         return []
@@ -151,7 +212,7 @@ def find_licenses(text: str) -> list[tuple[int, int, str, list[str]]]:
                 break
         else:
             at += 1
-    return found
+    return sorted([*found, *((m.start(), m.end(), m[1], ["license-tag"]) for m in TAG.finditer(text))])
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

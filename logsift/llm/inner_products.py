@@ -10,7 +10,7 @@ skipped; the rest is scored exactly in integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -105,6 +105,33 @@ class Search:
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
+def even_cuts(rows: DataFrame, column: str, parts: int) -> np.ndarray:
+    """Values that cut a column into parts of about as many rows, from a bounded summary of all."""
+    wanted = [i / parts for i in range(1, parts)]
+    return np.array(rows.approxQuantile(column, wanted, 0.1 / parts) if wanted else [], float)
+
+
+def passed(cuts: np.ndarray, side: str) -> Callable[..., Column]:
+    """How many cuts lie below a value (left), or at or below it (right)."""
+
+    @F.pandas_udf("int")
+    def count(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, values.to_numpy(), side=side)).astype("int32")
+
+    return count
+
+
+def dealt(cuts: np.ndarray) -> Callable[..., Column]:
+    """The part that a value belongs to; rows with a value that several cuts share are spread over these parts."""
+
+    @F.pandas_udf("int")
+    def part(values: pd.Series, spread: pd.Series) -> pd.Series:
+        low, high = (np.searchsorted(cuts, values.to_numpy(), side=s) for s in ("left", "right"))
+        return pd.Series(low + spread.to_numpy() % (high - low + 1)).astype("int32")
+
+    return part
+
+
 def top_inner_products(vectors: DataFrame, vec_id: str, vector: Column, is_query: Column, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query row's ``k`` best other rows.
 
@@ -113,9 +140,11 @@ def top_inner_products(vectors: DataFrame, vec_id: str, vector: Column, is_query
     with zeros.  Of rows that repeat an id all are candidates of other queries, and
     the query is asked once.
 
-    Queries are dealt in groups and vectors in blocks of similar length; each pair of a
-    group and a block is one task's work and returns ``k`` rows a query at most.
-    The longest vectors, a fixed number, are tried first and give every query a bound.
+    The longest vectors, a fixed number, are tried first and give every query a bound,
+    and with it the least length that a better vector must have.  Queries are dealt in groups
+    of similar least length and vectors in blocks of similar length; each pair of a group
+    and a block that can hold a better vector is one task's work and returns ``k`` rows a
+    query at most.  The other pairs are never sent.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
@@ -125,9 +154,9 @@ def top_inner_products(vectors: DataFrame, vec_id: str, vector: Column, is_query
     size = rows.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"), F.count(F.when(F.col("asks"), 1)).alias("asked")).first()
     width, blocks, groups = size["width"] or 1, -(-size["n"] // BLOCK) or 1, -(-size["asked"] // QUERIES) or 1
     sums = rows.select("vector").mapInPandas(lambda b: _gram(b, width), "sums array<double>")
+    cells = sums.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum")).toPandas()  # width ** 2 rows
     gram = np.zeros(width * width)
-    for row in sums.toLocalIterator():  # one small matrix per partition, one at a time
-        gram += np.array(row["sums"])
+    gram[cells["pos"]] = cells["sum"]
     rotation = np.linalg.eigh(gram.reshape(width, width))[1][:, ::-1].copy()
     search = Search(rotation, k)
 
@@ -141,26 +170,26 @@ def top_inner_products(vectors: DataFrame, vec_id: str, vector: Column, is_query
             found = search.best(ids, _matrix(batch["vector"], width), head_ids, head_rows, none)
             kth = found.groupby("query_id")["score"].agg(["size", "min"])
             kth = kth["min"].where(kth["size"] == k)
-            yield batch.assign(bound=batch["id"].map(kth).astype(float))
-
-    # A block holds vectors of similar length: cut points come from a bounded summary of the lengths.
-    cuts = rows.approxQuantile("length", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
-    steps = np.array(cuts)
+            bound = batch["id"].map(kth).astype(float)
+            # Squared, like the lengths, and a little less than exact for the rounding.
+            least = bound.clip(lower=0).fillna(0) ** 2 / batch["length"].clip(lower=1) * (1 - 1e-9)
+            yield batch.assign(bound=bound, length=least)
 
-    @F.pandas_udf("int")
-    def block_of(length: pd.Series, spread: pd.Series) -> pd.Series:
-        low, high = (np.searchsorted(steps, length.to_numpy(), side=s) for s in ("left", "right"))
-        return pd.Series(low + spread.to_numpy() % (high - low + 1)).astype("int32")
-
-    asked = rows.where("asks").dropDuplicates(["id"]).select("id", "vector").mapInPandas(
-        bounded, "id long, vector array<long>, bound double"
+    asked = rows.where("asks").dropDuplicates(["id"]).select("id", "vector", "length").mapInPandas(
+        bounded, "id long, vector array<long>, length double, bound double"
     )
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    to_groups = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    asked = materialize(spark, asked)
+    block_ends, group_ends = even_cuts(rows, "length", blocks), even_cuts(asked, "length", groups)
     hashed = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    queries = asked.select((hashed % groups).cast("int").alias("group"), every.alias("block"), "id", "vector", "bound", F.lit(True).alias("asks"))
-    against = rows.select(
-        to_groups.alias("group"), block_of("length", hashed).alias("block"), "id", "vector", F.lit(None).cast("double").alias("bound"), F.lit(False).alias("asks")
+    own_group, own_block = dealt(group_ends)("length", hashed), dealt(block_ends)("length", hashed)
+    # Blocks that reach a query's least length, and groups whose least length a vector reaches.
+    to_blocks = F.explode(F.sequence(passed(block_ends, "left")("length"), F.lit(blocks - 1)))
+    to_groups = F.explode(F.sequence(F.lit(0), passed(group_ends, "right")("length")))
+    queries = asked.select(own_group.alias("group"), "length", "id", "vector", "bound", F.lit(True).alias("asks")).select(
+        "group", to_blocks.alias("block"), "id", "vector", "bound", "asks"
+    )
+    against = rows.select(own_block.alias("block"), "length", "id", "vector").select(
+        to_groups.alias("group"), "block", "id", "vector", F.lit(None).cast("double").alias("bound"), F.lit(False).alias("asks")
     )
 
     def meet(tile: pd.DataFrame) -> pd.DataFrame:

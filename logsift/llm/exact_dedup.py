@@ -99,7 +99,7 @@ def repeated_map(prints: DataFrame) -> np.ndarray:
     filters = prints.mapInArrow(_build, "block int, filter binary").repartition("block")
     size = 1 << (ROUTE_BITS - BLOCK_BITS - 3)
     bits = np.zeros(1 << (ROUTE_BITS - 3), np.uint8)
-    for row in filters.mapInArrow(_routes, "block int, bits binary").toLocalIterator():  # at most 2 ** 12 slices
+    for row in filters.mapInArrow(_routes, "block int, bits binary").collect():  # at most 2 ** 12 slices, 8 MB in all
         bits[row["block"] * size : (row["block"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
@@ -130,12 +130,15 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .where("_size > 1")
         .select(F.sha2(F.encode("_text", "UTF-8"), 256).alias("_of"), "_keep", "_size")
     )
-    marked = docs.select(*kept, F.sha2(F.encode(value, "UTF-8"), 256).alias("text_sha256"))
-    keep = F.when(F.col("_size").isNull(), F.col(doc_id)).otherwise(F.col("_keep"))
+    # The documents' own columns travel in one struct, so their names never meet those used here.
+    marked = docs.select(
+        F.struct(*kept).alias("_row"), F.col(doc_id).alias("_id"), F.sha2(F.encode(value, "UTF-8"), 256).alias("text_sha256")
+    )
+    keep = F.when(F.col("_size").isNull(), F.col("_id")).otherwise(F.col("_keep"))
     return marked.join(groups, F.col("text_sha256") == F.col("_of"), "left").select(
-        *kept,
+        "_row.*",
         keep.alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-        keep.eqNullSafe(F.col(doc_id)).alias("kept"),
+        keep.eqNullSafe(F.col("_id")).alias("kept"),
         "text_sha256",
     )

@@ -49,13 +49,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=3, distance=2)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    rows, names = _renamed(docs)
+    groups = simhash.near_duplicates(docs.select("doc_id", "text"), words=3, distance=2)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return _restored(rows.join(dropped, F.col(names["doc_id"]) == F.col("dropped"), "left_anti"), names)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every document and puts them in the order of the source mix."""
+    """Keeps every document and puts them in the order of the source mix.
+
+    Documents without a source are a source of their own; a null text counts as one byte.
+    """
     rows, names = _renamed(docs)
     key = F.xxhash64(names["doc_id"])
     slots = mixing.mix_sources(

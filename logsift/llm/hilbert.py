@@ -41,12 +41,38 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_grid(lang: str = "lang", source: str = "source", text: str = "text", bits: int = 4) -> list[Column]:
-    """Grid coordinates of a document: language, source, and length in steps of a power of two."""
-    top = (1 << bits) - 1
-    hashed = [F.pmod(F.crc32(F.coalesce(F.col(c).cast("string"), F.lit(""))), F.lit(top + 1)) for c in (lang, source)]
+def value_ranges(rows: DataFrame, name: str, bits: int) -> Column:
+    """Cell of each value of a column: ranges of values in their order, about equally full.
+
+    A shard then spans few neighbouring values, so a reader that looks for one of them
+    can skip the others' files.  Nulls are in the first cell.  Values are counted in all
+    rows; only the least value of each cell comes to the driver.
+    """
+    counts = rows.select(F.col(name).alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    counts = materialize(rows.sparkSession, counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy(F.col("part").alias("of")).agg(F.sum("n").alias("sum")).select(  # one row per partition
+        "of",
+        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"),
+        F.sum("sum").over(Window.partitionBy(F.lit(0))).alias("all"),
+    )
+    inside = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.col("start") + F.coalesce(F.sum("n").over(inside), F.lit(0)) + F.col("n") / 2
+    cells = counts.join(F.broadcast(starts), F.col("part") == F.col("of")).select(
+        "value", F.floor(middle * (1 << bits) / F.col("all")).cast("int").alias("cell")
+    )
+    least = cells.groupBy("cell").agg(F.min("value").alias("least")).collect()
+    steps = [F.when(F.col(name) >= F.lit(r["least"]), r["cell"]).otherwise(0) for r in least]
+    return F.greatest(F.lit(0), F.lit(0), *steps)
+
+
+def text_grid(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", bits: int = 4) -> list[Column]:
+    """Grid coordinates of a document: language, source, and length in steps of a power of two.
+
+    Null languages and sources stand before all others; a null text has no length.
+    """
     size = F.log2(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(16)) - 4
-    cells = (*hashed, F.least(size, F.lit(top)))
+    cells = (value_ranges(docs, lang, bits), value_ranges(docs, source, bits), F.least(size, F.lit((1 << bits) - 1)))
     return [c.cast("int").alias(f"cell{i}") for i, c in enumerate(cells)]
 
 
@@ -56,7 +82,8 @@ def shard_by_curve(rows: DataFrame, dimensions: Sequence[Column], shards: int, s
     Runs of the curve order are cut so that shard sizes differ by one row at most;
     a cell that holds most of the rows is cut like any other.  Within a cell rows
     follow ``spread``, a hash of their key.  Existing columns of these names are
-    replaced.  Repeated rows each get a slot of their own.
+    replaced.  Repeated rows each get a slot of their own, and rows with nulls are
+    rows like any other; a null coordinate counts as zero.
     """
     kept = [c for c in rows.columns if c not in ("curve", "shard", "slot")]
 
@@ -64,8 +91,8 @@ def shard_by_curve(rows: DataFrame, dimensions: Sequence[Column], shards: int, s
     def curve(cells: pd.DataFrame) -> pd.Series:
         return pd.Series(curve_index(cells.to_numpy(), bits))
 
-    grid = F.struct(*[d.alias(f"d{i}") for i, d in enumerate(dimensions)])
-    placed = materialize(rows.sparkSession, rows.select(*kept, spread.alias("_key"), curve(grid).alias("curve")))
+    grid = F.struct(*[F.coalesce(d, F.lit(0)).alias(f"d{i}") for i, d in enumerate(dimensions)])
+    placed = materialize(rows.sparkSession, rows.select(F.struct(*kept).alias("_row"), spread.alias("_key"), curve(grid).alias("curve")))
     # One row per cell of the grid, at most 2 ** (bits * dimensions).
     cells = placed.groupBy(F.col("curve").alias("_cell")).count()
     before = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +108,7 @@ def shard_by_curve(rows: DataFrame, dimensions: Sequence[Column], shards: int, s
         total_before(placed, "curve", F.col("_key"), F.lit(1), "_rank")
         .join(F.broadcast(cells), F.col("curve") == F.col("_cell"))
         .withColumn("_shard", shard)
-        .select(*kept, "curve", F.col("_shard").cast("int").alias("shard"), (rank - first).alias("slot"))
+        .select("_row.*", "curve", F.col("_shard").cast("int").alias("shard"), (rank - first).alias("slot"))
     )
 
 

@@ -134,14 +134,18 @@ def mix_sources(
     proportion, and ``on_target`` is false from there.  Within a source rows
     follow ``spread``, a hash of their key; rows of no volume count as one unit.
     Existing columns of the result's names are replaced.
+
+    The schedule takes four bytes a ``block`` and is sent to every task, so ``block`` should
+    grow with the corpus: 64 MB for 100 TB makes 1.6 million blocks.
     """
     added = ("lane", "block", "release", "deadline", "slot", "on_target")
     kept = [c for c in rows.columns if c not in added]
     size = F.greatest(F.coalesce(volume.cast("long"), F.lit(1)), F.lit(1))
-    sized = materialize(
-        rows.sparkSession, rows.select(*kept, F.col(source).alias("_source"), size.alias("_size"), spread.alias("_key"))
-    )
-    volumes = sized.groupBy("_source").agg(F.sum("_size").alias("volume"))
+    # The source as a text that is never null.
+    queue = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    own = (F.col(source).alias("_source"), queue.alias("_queue"), size.alias("_size"), spread.alias("_key"))
+    sized = materialize(rows.sparkSession, rows.select(F.struct(*kept).alias("_row"), *own))
+    volumes = sized.groupBy("_source", "_queue").agg(F.sum("_size").alias("volume"))
     if weights is None:
         weight = F.pow("volume", F.lit(evenness))
     else:
@@ -151,21 +155,19 @@ def mix_sources(
     volumes = materialize(
         rows.sparkSession,
         volumes.select(
-            "_source", "volume", F.ceil(F.col("volume") / block).alias("blocks"), F.greatest(weight, F.lit(1e-9)).alias("weight")
+            "_queue", "volume", F.ceil(F.col("volume") / block).alias("blocks"), F.greatest(weight, F.lit(1e-9)).alias("weight")
         ),
     )
-    largest = volumes.orderBy(F.desc("volume"), "_source").limit(lanes).collect()
-    numbers = {r["_source"]: i for i, r in enumerate(largest)}
+    largest = volumes.orderBy(F.desc("volume"), "_queue").limit(lanes).collect()
+    numbers = {r["_queue"]: i for i, r in enumerate(largest)}
     groups = min(lanes, -(-(volumes.count() - len(largest)) // lanes))
 
     @F.pandas_udf("int")
     def lane_of(name: pd.Series, code: pd.Series) -> pd.Series:
         return pd.Series([numbers.get(s, len(numbers) + c % max(1, groups)) for s, c in zip(name, code)], dtype="int32")
 
-    lane = lane_of("_source", F.xxhash64("_source"))
-    # The source as a text that is never null.
-    queue = F.coalesce(F.concat(F.lit("="), F.col("_source").cast("string")), F.lit("")).alias("_queue")
-    small = volumes.select("*", lane.alias("lane"), queue).where(F.col("lane") >= len(numbers))
+    lane = lane_of("_queue", F.xxhash64("_queue"))
+    small = volumes.select("*", lane.alias("lane")).where(F.col("lane") >= len(numbers))
     blocks = np.array([r["blocks"] for r in largest] + [0] * groups, np.int64)
     shares = np.array([r["weight"] for r in largest] + [1e-9] * groups, float)
     if groups:
@@ -178,7 +180,7 @@ def mix_sources(
     def slot_of(lane: pd.Series, number: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(table.look_up(lane.to_numpy(), number.to_numpy()), columns=["release", "deadline", "slot"])
 
-    laned = materialize(rows.sparkSession, sized.select("*", lane.alias("lane"), queue))
+    laned = materialize(rows.sparkSession, sized.select("*", lane.alias("lane")))
     placed = total_before(laned, "_queue", F.col("_key"), F.col("_size"), "_before").withColumn(
         "block", F.expr(f"_before div {block}")
     )
@@ -187,5 +189,5 @@ def mix_sources(
         same = (F.col("_queue") == F.col("_of")) & (F.col("block") == F.col("_number"))
         placed = placed.join(turns, same, "left").withColumn("block", F.coalesce("_turn", "block"))
     return placed.withColumn("_at", slot_of("lane", "block")).select(
-        *kept, "lane", "block", "_at.*", (F.col("_at.slot") < on_target).alias("on_target")
+        "_row.*", "lane", "block", "_at.*", (F.col("_at.slot") < on_target).alias("on_target")
     )

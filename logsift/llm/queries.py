@@ -44,10 +44,10 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's slot in a stream that holds the sources' target shares throughout."""
+def source_mix(spark: SparkSession, folder: str, block: int = 8192) -> DataFrame:
+    """Every document's slot in a stream that holds the sources' target shares throughout, to a block of bytes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", F.octet_length("text").alias("bytes"))
-    return mixing.mix_sources(docs, "source", F.col("bytes"), F.xxhash64("doc_id"))
+    return mixing.mix_sources(docs, "source", F.col("bytes"), F.xxhash64("doc_id"), block=block)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +57,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and place in it, with shards cut along a Hilbert curve."""
-    docs = read_table(spark, folder, "documents").select(
+    table = read_table(spark, folder, "documents")
+    docs = table.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.struct(*hilbert.text_grid()).alias("cells"),
+        F.struct(*hilbert.text_grid(table)).alias("cells"),
     )
     cells = [F.col("cells")[name] for name in docs.schema["cells"].dataType.names]
     return hilbert.shard_by_curve(docs, cells, SHARDS, F.xxhash64("doc_id")).select(

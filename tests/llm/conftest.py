@@ -19,7 +19,7 @@ def odd_docs(spark):
     rows += [(100, None, None, None), (101, "", "en", "s0"), (102, " \t\n", "en", "s1"), (103, LONG, "en", "s0")]
     rows += [(104 + i, texts[0], "en", "s1") for i in range(20)] + [(130, "ÄÖ é 漢字 🙂", "de", "s2"), rows[5], (None, texts[1], "en", "s1")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    extra = ["score", "kept", "slot", "shard", "component_id", "a", "b", "node", "code", "length", "_id"]
+    extra = ["score", "kept", "slot", "shard", "component_id", "a", "b", "node", "code", "length", "_id", "_size", "_key", "_row", "dropped"]
     return frame.selectExpr("*", *[f"doc_id as {name}" for name in extra]).repartition(4)
 
 

@@ -69,6 +69,13 @@ def test_sources_without_a_lane_keep_their_weights(spark):
         assert abs(np.cumsum(order == name) - weight / total * np.arange(1, len(order) + 1)).max() < 2
 
 
+def test_numbered_and_missing_sources_are_mixed(spark):
+    docs = spark.createDataFrame([(i, i % 3 or None) for i in range(60)], "id long, source int")
+    rows = mixing.mix_sources(docs, "source", F.lit(10), F.xxhash64("id"), {None: 2.0, 1: 1.0, 2: 1.0}, block=10).collect()
+    first = [r["source"] for r in sorted(rows, key=lambda r: r["slot"])][:40]
+    assert len(rows) == 60 and [first.count(x) for x in (None, 1, 2)] == [20, 10, 10]
+
+
 def test_curve_visits_neighbouring_cells():
     for dimensions, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dimensions), axis=-1).reshape(-1, dimensions)
@@ -78,7 +85,7 @@ def test_curve_visits_neighbouring_cells():
 
 
 def test_shards_are_even_gapless_and_prune(spark, odd_docs, no_docs, scratch):
-    sharded = hilbert.shard_by_curve(odd_docs, hilbert.text_grid(), 7, F.xxhash64("doc_id"))
+    sharded = hilbert.shard_by_curve(odd_docs, hilbert.text_grid(odd_docs), 7, F.xxhash64("doc_id"))
     slots = defaultdict(list)
     for r in sharded.collect():
         slots[r["shard"]].append((r["slot"], r["curve"]))
@@ -89,7 +96,17 @@ def test_shards_are_even_gapless_and_prune(spark, odd_docs, no_docs, scratch):
     assert [c for k in sorted(slots) for _, c in sorted(slots[k])] == sorted(c for v in slots.values() for _, c in v)
     hilbert.write_shards(sharded, f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").count() == odd_docs.count()
-    assert hilbert.shard_by_curve(no_docs, hilbert.text_grid(), 7, F.xxhash64("doc_id")).count() == 0
+    assert hilbert.shard_by_curve(no_docs, hilbert.text_grid(no_docs), 7, F.xxhash64("doc_id")).count() == 0
+
+
+def test_a_source_lies_in_few_shards(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, f"site-{draw.integers(16):02}", "abcd"[draw.integers(4)], "x" * int(2 ** draw.uniform(0, 14))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    sharded = hilbert.shard_by_curve(docs, hilbert.text_grid(docs), 40, F.xxhash64("doc_id"))
+    spans = sharded.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).collect()
+    opened = [sum(r["low"] <= f"site-{i:02}" <= r["high"] for r in spans) for i in range(16)]
+    assert len(spans) == 40 and np.mean(opened) < 16
 
 
 def test_ids_equal_those_of_the_tokenizer():

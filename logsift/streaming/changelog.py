@@ -3,7 +3,8 @@
 Structured Streaming replays a micro-batch after a failure, so a
 ``foreachBatch`` writer must make replays harmless.  Each micro-batch is
 written as one *attempt* folder under ``changes/batch_id=<n>/``, then a
-one-row commit record names that attempt under ``commits/``.  Readers use
+one-row commit record names that attempt under ``commits/batch_id=<n>/``, so
+looking up one batch costs the same however many came before.  Readers use
 only committed attempts and, per batch, the first committed one; a replay
 of a batch that already committed adds an attempt that readers ignore.
 Nothing is ever deleted or rewritten.
@@ -22,7 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.session import path_exists
+from logsift.session import list_files, path_exists
 
 
 def new_attempt() -> str:
@@ -39,7 +40,7 @@ def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> No
     record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
         "committed_at", F.current_timestamp()
     )
-    record.write.mode("append").parquet(commits)
+    record.write.mode("append").partitionBy("batch_id").parquet(commits)
 
 
 def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int) -> None:
@@ -49,8 +50,7 @@ def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int) ->
     changes nothing, whatever the clock of the restarted job says.
     """
     spark = next(iter(tables.values())).sparkSession
-    done = chosen_attempts(spark, commits)
-    if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+    if any(name.endswith(".parquet") for name in list_files(spark, f"{commits.rstrip('/')}/batch_id={batch_id}")):
         return
     attempt = new_attempt()
     for path, df in tables.items():

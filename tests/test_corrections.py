@@ -45,6 +45,10 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     changelog.append_batch(spark.range(3), table, 0)
     changelog.append_batch(spark.range(0), table, 0)
     assert changelog.committed_rows(spark, table).count() == 3
+    changelog.append_batch(spark.range(2), table, 10)
+    changelog.append_batch(spark.range(5), table, 1)
+    changelog.append_batch(spark.range(9), table, 10)
+    assert changelog.committed_rows(spark, table).count() == 10
 
 
 def test_many_equal_bad_lines_are_written_by_several_tasks(spark, scratch):

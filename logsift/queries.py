@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import (
     bursts,
+    caching,
     deliveries,
     hosts,
     importance,
@@ -30,7 +31,7 @@ from logsift.operators import (
     templates,
     visitors,
 )
-from logsift.plans import batch, corrections, ingest, merge
+from logsift.plans import batch, corrections, ingest, merge, retention
 from logsift.session import list_files, materialize, scratch_dir
 from logsift.sources import sinks, tables
 from logsift.sources.text import read_logs, with_line_numbers
@@ -313,6 +314,12 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.page_transitions(parse.with_details(parse.parse_logs(lines)))
 
 
+def cache_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What a shared cache would have served of all original lines, by how long it keeps a copy."""
+    lines = deliveries.dedup_lines(_lines(spark, folder), _files(spark, folder))
+    return caching.cache_savings(parse.with_details(parse.parse_logs(lines)))
+
+
 def page_importance(spark: SparkSession, folder: str) -> DataFrame:
     """URLs ranked by the visitors' steps that lead to them."""
     return importance.page_importance(page_transitions(spark, folder))
@@ -386,6 +393,13 @@ def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.reprocess_quarantine(spark, _lines(spark, folder), table)
 
 
+def retire_old_lines(spark: SparkSession, folder: str, keep_days: int = 30) -> DataFrame:
+    """Stores the log, replaces its old lines by counts and returns these."""
+    store = scratch_dir(spark, "retained-log")
+    retention.store_lines(_lines(spark, folder), store, 0)
+    return retention.retire_old_lines(spark, store, keep_days)
+
+
 def publishable_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log with pseudonyms for hosts, under the key in LOG_PSEUDONYM_KEY or else a new one."""
     key = os.environ.get("LOG_PSEUDONYM_KEY") or secrets.token_hex(32)

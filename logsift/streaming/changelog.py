@@ -30,9 +30,10 @@ def new_attempt() -> str:
     return "a" + uuid.uuid4().hex
 
 
-def write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
-    """Writes a batch's rows under a fresh attempt folder (not yet visible)."""
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/changes/batch_id={batch_id}/attempt={attempt}")
+def write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str, by: Sequence[str] = ()) -> None:
+    """Writes a batch's rows under a fresh attempt folder (not yet visible), in folders ``by`` columns."""
+    folder = f"{path.rstrip('/')}/changes/batch_id={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").partitionBy(*by).parquet(folder)
 
 
 def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
@@ -43,7 +44,7 @@ def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> No
     record.write.mode("append").partitionBy("batch_id").parquet(commits)
 
 
-def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int) -> None:
+def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Writes one batch's rows of several tables, by path, under a single commit.
 
     A batch that is committed already is left alone, so a replay after a restart
@@ -54,13 +55,13 @@ def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int) ->
         return
     attempt = new_attempt()
     for path, df in tables.items():
-        write_attempt(df, path, batch_id, attempt)
+        write_attempt(df, path, batch_id, attempt, by)
     commit(spark, commits, batch_id, attempt)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Writes one micro-batch's rows as a new attempt and commits it, once."""
-    append_tables({path: df}, f"{path.rstrip('/')}/commits", batch_id)
+    append_tables({path: df}, f"{path.rstrip('/')}/commits", batch_id, by)
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -81,13 +82,28 @@ def chosen_attempts(spark: SparkSession, commits: str) -> DataFrame | None:
     )
 
 
-def committed_rows(spark: SparkSession, path: str, commits: str | None = None) -> DataFrame | None:
-    """All rows of committed attempts, with their ``batch_id``; None when empty."""
+def batch_rows(spark: SparkSession, path: str, commits: str, batch_id: int) -> DataFrame | None:
+    """The committed rows of one batch, found without looking at any other; None if there is no such batch."""
+    record = f"{commits.rstrip('/')}/batch_id={batch_id}"
+    if not any(name.endswith(".parquet") for name in list_files(spark, record)):
+        return None
+    attempt = spark.read.parquet(record).agg(F.min(F.struct("committed_at", "attempt")).getField("attempt")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/changes/batch_id={batch_id}/attempt={attempt}")
+
+
+def committed_rows(
+    spark: SparkSession, path: str, commits: str | None = None, schema: str | None = None
+) -> DataFrame | None:
+    """All rows of committed attempts, with their ``batch_id``; None when empty.
+
+    ``schema``, with the columns of the folders, is needed where a table may have no files yet.
+    """
     base = path.rstrip("/")
     chosen = chosen_attempts(spark, commits or f"{base}/commits")
     if chosen is None or not path_exists(spark, f"{base}/changes"):
         return None
-    changes = spark.read.option("basePath", f"{base}/changes").parquet(f"{base}/changes")
+    reader = spark.read.schema(schema) if schema else spark.read
+    changes = reader.option("basePath", f"{base}/changes").parquet(f"{base}/changes")
     return changes.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 

@@ -84,7 +84,8 @@ def reprocess_quarantine(spark: SparkSession, lines: DataFrame, table: str) -> D
     base = table.rstrip("/")
     requests, ledger, commits = f"{base}/requests", f"{base}/files", f"{base}/commits"
     done = changelog.committed_rows(spark, ledger, commits)
-    number = 0 if done is None else done.agg(F.max("batch_id")).first()[0] + 1
+    last = changelog.last_batch(spark, commits)
+    number = 0 if last is None else last + 1
     files = lines.select("file_id").distinct()
     files = materialize(spark, files if done is None else files.join(done, "file_id", "left_anti"))
     if not files.isEmpty():

@@ -53,9 +53,8 @@ def _next_batch(spark: SparkSession, store: str, files: DataFrame, batch_files:
     )
     if batch.isEmpty():
         return None
-    chosen = changelog.chosen_attempts(spark, _commits(store))
-    batch_id = 0 if chosen is None else chosen.agg(F.max("batch_id")).first()[0] + 1
-    return batch, batch_id, ledger
+    last = changelog.last_batch(spark, _commits(store))
+    return batch, 0 if last is None else last + 1, ledger
 
 
 def _accept(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -176,12 +175,9 @@ def count_outputs(spark: SparkSession, store: str, batch_lines: DataFrame, batch
 
 
 def latest_counts(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest committed version of the stored daily count table."""
-    rows = committed(spark, store, "counts")
-    if rows is None:
-        return None
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == last).select(*COUNT_KEYS, "count")
+    """The latest committed version of the stored daily count table; earlier versions are not read."""
+    last = changelog.last_batch(spark, _commits(store))
+    return None if last is None else changelog.batch_rows(spark, _table(store, "counts"), _commits(store), last)
 
 
 def merge_daily_counts(

@@ -73,8 +73,8 @@ def retire_old_lines(spark: SparkSession, store: str, keep_days: int = 30) -> Da
     if not old.isEmpty():
         lines = stored.join(old.withColumnRenamed("delivery", "batch_id"), ["batch_id", "day"], "left_semi")
         counts = parse.with_fields(lines).groupBy("date", "method", "url", "code").agg(F.count(F.lit(1)).alias("lines"))
-        done = changelog.chosen_attempts(spark, f"{base}/commits")
-        number = 0 if done is None else done.agg(F.max("batch_id")).first()[0] + 1
+        last = changelog.last_batch(spark, f"{base}/commits")
+        number = 0 if last is None else last + 1
         changelog.append_tables({f"{base}/counts": counts, f"{base}/retired": old}, f"{base}/commits", number)
     return retired_counts(spark, store)
 

@@ -44,6 +44,17 @@ def commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> No
     record.write.mode("append").partitionBy("batch_id").parquet(commits)
 
 
+def is_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
+    """Whether the batch has a commit record."""
+    return any(name.endswith(".parquet") for name in list_files(spark, f"{commits.rstrip('/')}/batch_id={batch_id}"))
+
+
+def last_batch(spark: SparkSession, commits: str) -> int | None:
+    """Number of the newest committed batch, from the names of the records' folders; None before the first."""
+    numbers = [int(name.removeprefix("batch_id=")) for name in list_files(spark, commits) if name.startswith("batch_id=")]
+    return next((n for n in sorted(numbers, reverse=True) if is_committed(spark, commits, n)), None)
+
+
 def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Writes one batch's rows of several tables, by path, under a single commit.
 
@@ -51,7 +62,7 @@ def append_tables(tables: dict[str, DataFrame], commits: str, batch_id: int, by:
     changes nothing, whatever the clock of the restarted job says.
     """
     spark = next(iter(tables.values())).sparkSession
-    if any(name.endswith(".parquet") for name in list_files(spark, f"{commits.rstrip('/')}/batch_id={batch_id}")):
+    if is_committed(spark, commits, batch_id):
         return
     attempt = new_attempt()
     for path, df in tables.items():
@@ -84,10 +95,10 @@ def chosen_attempts(spark: SparkSession, commits: str) -> DataFrame | None:
 
 def batch_rows(spark: SparkSession, path: str, commits: str, batch_id: int) -> DataFrame | None:
     """The committed rows of one batch, found without looking at any other; None if there is no such batch."""
-    record = f"{commits.rstrip('/')}/batch_id={batch_id}"
-    if not any(name.endswith(".parquet") for name in list_files(spark, record)):
+    if not is_committed(spark, commits, batch_id):
         return None
-    attempt = spark.read.parquet(record).agg(F.min(F.struct("committed_at", "attempt")).getField("attempt")).first()[0]
+    record = spark.read.parquet(f"{commits.rstrip('/')}/batch_id={batch_id}")
+    attempt = record.agg(F.min(F.struct("committed_at", "attempt")).getField("attempt")).first()[0]
     return spark.read.parquet(f"{path.rstrip('/')}/changes/batch_id={batch_id}/attempt={attempt}")
 
 

@@ -9,8 +9,12 @@ data, records every file handled, which is how a restart knows where to
 resume and how a later delivery of an already ingested file name is
 skipped.
 
-Only the batch's own files are read from the lines: their ids are a filter of
-the scan, so a log stored by file is not read again for every batch.
+Each batch of a run takes GROWTH times as many files as the one before.  A few new
+deliveries thus cost one small batch, while a long backlog is read in a number
+of passes that grows with its logarithm only.
+
+Only the range of the batch's file ids is read from the lines, so a log stored
+by file is not read again for every batch.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators import parse, reports
+from logsift.operators import deliveries, parse, reports
 from logsift.plans.batch import file_month
 from logsift.session import materialize, path_exists
 from logsift.sources.text import read_logs, with_line_numbers
@@ -28,6 +32,8 @@ from logsift.streaming import changelog
 
 INGESTED_COLUMNS = ["file_name", "line_no", "file_id", "date", "method", "url", "code", "status"]
 LEDGER = "files"
+#: How many times as many files each batch of a run takes as the one before.
+GROWTH = 8
 
 
 def _commits(store: str) -> str:
@@ -70,19 +76,22 @@ def _accept(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 
 def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of a batch's files, whose ids are few and reach the scan as a filter."""
-    ids = [row["file_id"] for row in files.select("file_id").collect()]
-    return lines.where(F.col("file_id").isin(ids)).join(files, "file_id")
+    """Lines of a batch's files; the range of the files' ids reaches the scan as a filter."""
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(first, last)).join(files, "file_id")
 
 
 def _new_lines(lines: DataFrame, batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Lines of all files of the batch that no earlier delivery of their file name held."""
-    held = _of_files(lines, batch.select("file_id", "file_name", "delivered_at"))
-    first = F.expr("row_number() over (partition by file_name, line_no order by delivered_at, file_id)")
-    fresh = held.withColumn("_turn", first).where("_turn = 1").drop("_turn", "delivered_at")
+    first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
+    fresh = deliveries.dedup_lines(lines.where(F.col("file_id").between(first, last)), batch)
     if ledger is None:
         return fresh
-    earlier = ledger.join(batch.select("file_name").distinct(), "file_name").select("file_id", "file_name")
+    earlier = materialize(
+        lines.sparkSession, ledger.join(batch.select("file_name").distinct(), "file_name").select("file_id", "file_name")
+    )
+    if earlier.isEmpty():
+        return fresh
     return fresh.join(_of_files(lines, earlier).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
 
 
@@ -98,6 +107,8 @@ def run_batches(
 ) -> int:
     """Processes pending deliveries batch by batch; returns the number of batches run.
 
+    The first batch takes ``batch_files`` deliveries, later ones take more (see module notes).
+
     ``outputs(spark, store, batch_lines, batch_id)`` receives the lines of the
     batch's accepted files (with ``file_name``; exact copies of a row
     removed) and returns the tables to write for the batch.  With ``by_line`` a
@@ -106,7 +117,7 @@ def run_batches(
     """
     done = 0
     while max_batches is None or done < max_batches:
-        step = _next_batch(spark, store, files, batch_files)
+        step = _next_batch(spark, store, files, batch_files * GROWTH**done)
         if step is None:
             break
         batch, batch_id, ledger = step

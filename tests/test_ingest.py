@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 
@@ -85,3 +86,22 @@ def test_staging_refuses_existing_months(spark, scratch):
     staged = spark.read.parquet(store).select("file_id", "line_no", "value")
     known = lines.join(files.select("file_id"), "file_id")
     assert staged.count() == known.count() and staged.exceptAll(known.select(*staged.columns)).isEmpty()
+
+
+def _backlog(spark, count=20):
+    """Deliveries of one line each, made up for the tests, and then the first file once more."""
+    line = 'h{} - - [05/Mar/2024:23:30:00 -0400] "GET /a HTTP/1.0" 200 1'
+    at = dt.datetime(2024, 3, 6)
+    files = [(i, f"web/access_{i % count}.log", at + dt.timedelta(hours=i)) for i in range(count + 1)]
+    lines = [(i, 1, line.format(i % count), when) for i, _, when in files]
+    return (
+        spark.createDataFrame(lines, "file_id bigint, line_no bigint, value string, received_at timestamp"),
+        spark.createDataFrame(files, "file_id bigint, file_name string, delivered_at timestamp"),
+    )
+
+
+def test_a_long_backlog_takes_few_batches(spark, scratch):
+    lines, files = _backlog(spark)
+    store = os.path.join(scratch, "store")
+    assert ingest.ingest_files(spark, lines, files, store, batch_files=1) == 3
+    assert sorted(r.file_id for r in ingest.ingested_requests(spark, store).collect()) == list(range(20))

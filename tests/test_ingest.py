@@ -105,3 +105,10 @@ def test_a_long_backlog_takes_few_batches(spark, scratch):
     store = os.path.join(scratch, "store")
     assert ingest.ingest_files(spark, lines, files, store, batch_files=1) == 3
     assert sorted(r.file_id for r in ingest.ingested_requests(spark, store).collect()) == list(range(20))
+
+
+def test_counts_of_a_long_backlog_take_few_batches(spark, scratch):
+    lines, files = _backlog(spark)
+    store = os.path.join(scratch, "store")
+    assert ingest.merge_daily_counts(spark, lines, files, store, batch_files=1) == 3
+    assert [r["count"] for r in ingest.latest_counts(spark, store).collect()] == [20]

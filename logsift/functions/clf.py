@@ -51,14 +51,22 @@ _DAY = (
 _TIME = "(?!0000)[0-9]{4}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-](?:0[0-9]|1[0-7])[0-5][0-9]"
 WELL_FORMED = rf"""(?si)\A[^\[\]]*+\[{_DAY}/{_TIME}\][^"]*+"(?:[^"]*+")++[^"][^" ]*+ [^"]*+\z"""
 
+# The stamp of a line, the request after it, the status token and the size.  Filters on fields repeat these pieces
+# many times in the code that Spark generates, which the JVM compiles only while it is small: hence one
+# expression for each.
+STAMP = r"\A[^\[\]]*+\[([^\]]*+)\]"
+REQUEST = r'''\A[^\[\]]*+\[[^\]]*+\][^"]*+"([^"]*+)"'''
+CODE = r'''"[^"]([^" ]*+) [^"]*+\z'''
+SIZE = r'''"[^"][^" ]*+ ([0-9]++)[\t\n\x0B\f\r]*+(?: [^"]*+)?\z'''
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _after(s: Column, pos: Column) -> Column:
-    """Text of ``s`` after the 1-based position ``pos``."""
-    return F.substr(s, pos + 1)
+def _piece(value: Column | str, pattern: str) -> Column:
+    """What the pattern's group matches in the line; null without a match."""
+    return F.get(F.regexp_extract_all(_col(value), F.lit(pattern), F.lit(1)), 0)
 
 
 # --- stamp ---------------------------------------------------------------
@@ -67,20 +75,14 @@ def open_bracket(value: Column | str) -> Column:
     return F.instr(_col(value), "[")
 
 
-def close_bracket(value: Column | str) -> Column:
-    return F.instr(_col(value), "]")
-
-
 def has_stamp(value: Column | str) -> Column:
     """True when a ``[`` exists, nothing bracket-like precedes it, and a ``]`` follows."""
-    return (open_bracket(value) > 0) & (close_bracket(value) > open_bracket(value))
+    return _col(value).rlike(STAMP)
 
 
 def stamp(value: Column | str) -> Column:
     """Text between the first ``[`` and the first ``]`` (null when absent)."""
-    v = _col(value)
-    p, q = open_bracket(v), close_bracket(v)
-    return F.when(has_stamp(v), v.substr(p + 1, q - p - 1))
+    return _piece(value, STAMP)
 
 
 def stamp_instant(value: Column | str) -> Column:
@@ -131,26 +133,14 @@ def truncate_seconds(instant: Column | str, seconds: int) -> Column:
 
 # --- request ---------------------------------------------------------------
 
-def _after_stamp(value: Column | str) -> Column:
-    v = _col(value)
-    return _after(v, close_bracket(v))
-
-
 def has_request(value: Column | str) -> Column:
-    """True when two ``"`` follow the first ``]``."""
-    rest = _after_stamp(value)
-    first = F.instr(rest, '"')
-    return (first > 0) & (F.instr(_after(rest, first), '"') > 0)
+    """True when there is a stamp and two ``"`` follow the first ``]``."""
+    return _col(value).rlike(REQUEST)
 
 
 def request(value: Column | str) -> Column:
     """Text between the first two ``"`` after the first ``]``."""
-    rest = _after_stamp(value)
-    inner = _after(rest, F.instr(rest, '"'))
-    return F.when(
-        has_stamp(value) & has_request(value),
-        inner.substr(F.lit(1), F.instr(inner, '"') - 1),
-    )
+    return _piece(value, REQUEST)
 
 
 def request_tokens(req: Column | str) -> Column:
@@ -158,20 +148,14 @@ def request_tokens(req: Column | str) -> Column:
     return F.split(F.rtrim(_col(req)), " ")
 
 
-def token_count(req: Column | str) -> Column:
-    """Number of tokens; 0 when the request is one or more spaces only."""
-    r = _col(req)
-    return F.when((r != "") & (F.rtrim(r) == ""), F.lit(0)).otherwise(F.size(request_tokens(r)))
-
-
 def _method_url(req: Column | str) -> tuple[Column, Column]:
     r = _col(req)
-    toks = request_tokens(r)
-    n = token_count(r)
-    t0, t1 = F.get(toks, 0), F.get(toks, 1)
-    verb_first = (n >= 3) | ((n == 2) & (t0 == F.upper(t0)))
-    method = F.when(verb_first, t0).when(n >= 1, F.lit(NO_METHOD))
-    url = F.when(verb_first, t1).when(n >= 1, t0)
+    t0, t1 = F.substring_index(r, " ", 1), F.get(request_tokens(r), 1)
+    filled = r.rlike(r"\A\z|[^ ]")  # not just spaces
+    two, three = r.rlike(" [^ ]"), r.rlike("(?s) .* [^ ]")  # tokens at least
+    verb_first = three | (two & (t0 == F.upper(t0)))
+    method = F.when(filled, F.when(verb_first, t0).otherwise(F.lit(NO_METHOD)))
+    url = F.when(filled, F.when(verb_first, t1).otherwise(t0))
     return method, url
 
 
@@ -187,21 +171,14 @@ def url(req: Column | str) -> Column:
 
 # --- status and bytes ------------------------------------------------------
 
-def _tail(value: Column | str) -> Column:
-    """Text after the last ``"`` of the line."""
-    return F.substring_index(_col(value), '"', -1)
-
-
 def has_status(value: Column | str) -> Column:
     """True when, after the last ``"``, one character, a token and a space follow."""
-    v = _col(value)
-    return (F.instr(v, '"') > 0) & (F.instr(F.substr(_tail(v), F.lit(2)), " ") > 0)
+    return _col(value).rlike(CODE)
 
 
 def code(value: Column | str) -> Column:
     """Status token as written (may be ``-``, empty or junk)."""
-    after = F.substr(_tail(value), F.lit(2))
-    return F.when(has_status(value), F.substring_index(after, " ", 1))
+    return _piece(value, CODE)
 
 
 def status(code_col: Column | str) -> Column:
@@ -215,10 +192,7 @@ def bytes_sent(value: Column | str) -> Column:
 
     Only a run of ASCII digits is a size; ``-`` and anything else give null.
     """
-    after = F.substr(_tail(value), F.lit(2))
-    rest = _after(after, F.instr(after, " "))
-    token = F.regexp_replace(F.substring_index(rest, " ", 1), r"\s+$", "")
-    return F.when(has_status(value) & token.rlike(r"^[0-9]+$"), token.try_cast("bigint"))
+    return _piece(value, SIZE).try_cast("bigint")
 
 
 def host(value: Column | str) -> Column:

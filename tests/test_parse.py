@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,18 @@ def test_leap_days_and_extreme_offsets(spark):
     got = spark.createDataFrame(rows, "stamp string, value string")
     got = {r["stamp"]: r["reason"] for r in parse.with_reason(got).collect()}
     assert got == {s: None if ok else "bad_timestamp" for s, ok in stamps.items()}
+
+
+def test_filters_on_parsed_fields_stay_small_enough_to_be_compiled(spark):
+    """The JVM runs methods of more than 8000 bytes many times slower, as it never compiles them."""
+    lines = spark.createDataFrame([("a", 1)], "value string, n int").groupBy("n").agg(F.min("value").alias("value"))
+    requests = parse.with_details(parse.parse_logs(lines))
+    asked = requests.where("method = 'GET' AND code = '200' AND url IS NOT NULL").groupBy("url", "instant").agg(F.sum("bytes"), F.min("host"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = asked._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", plan)]
+    assert sizes and max(sizes) <= 8000

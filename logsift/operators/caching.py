@@ -65,11 +65,12 @@ def cache_savings(requests: DataFrame, ttls: Sequence[int] = TTLS) -> DataFrame:
     size = F.coalesce("bytes", F.lit(0))
     seconds = (
         requests.where("method = 'GET' AND code = '200' AND url IS NOT NULL")
-        .groupBy("url", F.unix_seconds("instant").alias("second"))
+        .select("url", F.unix_seconds("instant").alias("second"), "file_name", "line_no", size.alias("size"))
+        .groupBy("url", "second")
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.sum(size).alias("bytes"),
-            F.min(F.struct("file_name", "line_no", size.alias("size")))["size"].alias("first_bytes"),
+            F.sum("size").alias("bytes"),
+            F.min(F.struct("file_name", "line_no", "size"))["size"].alias("first_bytes"),
         )
     )
     parts = seconds.repartition("url").sortWithinPartitions("url", "second").mapInArrow(_fetches(ttls), FETCHES)

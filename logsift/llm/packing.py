@@ -34,8 +34,8 @@ from logsift.session import materialize
 
 #: How byte-level BPE files split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded chunks that a Python worker remembers.
-REMEMBERED_CHUNKS = 400_000
+#: Encoded chunks that a task remembers.
+REMEMBERED_CHUNKS = 100_000
 #: Token ids that a batch of pieces holds before it is passed on.
 BATCH_IDS = 4_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -119,7 +119,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     """One row per piece of each document: its place in the document, length and token ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _token_ids(tokenizer).encode, array("I", [end_id]).tobytes()
+        encoder, end = _token_ids(tokenizer), array("I", [end_id]).tobytes()
+        encode = encoder.encode
         for batch in batches:
             rows, parts, held = [], [], 0
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -136,6 +137,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
                     yield _piece_batch(rows, parts)
                     rows, parts, held = [], [], 0
             yield _piece_batch(rows, parts)
+        encoder.known.clear()  # workers live on and serve other jobs
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(cut, PIECES)
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,6 +140,16 @@ def test_packing_is_gapless_and_near_the_bound(odd_docs, no_docs):
     assert packing.pack_sequences(no_docs, tokenizer_path()).count() == 0
 
 
+def test_workers_keep_no_texts_after_packing(spark, odd_docs):
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(packing._token_ids(tokenizer_path()).known)]})
+
+    docs = odd_docs.select("doc_id", "text")
+    packing.tokenize_pieces(docs, tokenizer_path(), 64, 2, "doc_id", "text").write.format("noop").mode("overwrite").save()
+    assert all(row["n"] == 0 for row in spark.range(0, 8, 1, 4).mapInArrow(remembered, "n long").collect())
+
+
 def test_checksums_are_those_of_the_packed_ids(spark, odd_docs, scratch):
     odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(f"{scratch}/documents.parquet")
     encode = Tokenizer.from_file(tokenizer_path())

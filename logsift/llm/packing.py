@@ -23,7 +23,6 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,11 +148,11 @@ class _Plan:
     def __init__(self, counts: np.ndarray):
         self.left = counts.astype(np.int64)
         self.used = np.zeros_like(self.left)
-        self.runs: list[tuple[int, int, int, int]] = []
+        self.runs: list[tuple[int, int, int, int, int]] = []
         self.sequences = 0
 
     def place(self, length: int, times: int, sequence: int, offset: int) -> None:
-        self.runs.append((length, int(self.used[length]), sequence, offset))
+        self.runs.append((length, int(self.used[length]), times, sequence, offset))
         self.used[length] += times
         self.left[length] -= times
 
@@ -251,15 +250,14 @@ def pack_sequences(
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # one row per length: at most `capacity`
         counts[row["length"]] = row["count"]
-    runs = np.array(sorted(plan_sequences(counts, capacity).runs), np.int64).reshape(-1, 4)
-    # One sorted key per run: the length above, the first rank below.
-    keys = runs[:, 0] << 48 | runs[:, 1]
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(keys, length.to_numpy() << 48 | rank.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": runs[at, 2] + rank.to_numpy() - runs[at, 1], "offset": runs[at, 3]})
-
+    # How many runs there are depends on the lengths alone, not on the number of pieces.
+    runs = np.array(plan_sequences(counts, capacity).runs, np.int64).reshape(-1, 5)
+    names = ["_length", "_first", "_times", "_sequence", "offset"]
+    placed = F.broadcast(spark.createDataFrame(pa.table([pa.array(column) for column in runs.T], names)))
     ranked = total_before(pieces, "length", F.xxhash64("doc_id", "piece"), F.lit(1), "_rank")
-    at = ranked.withColumn("_at", placed("length", "_rank"))
-    return at.select("doc_id", "piece", "start", "length", _unpacked("ids", "length").alias("ids"), "_at.*")
+    turn = F.col("_rank") - F.col("_first")
+    # A join, not a Python function: the ids' function then is the stage's only one, and a task keeps one Python worker.
+    at = ranked.join(placed, (F.col("length") == F.col("_length")) & (turn >= 0) & (turn < F.col("_times")))
+    return at.select(
+        "doc_id", "piece", "start", "length", _unpacked("ids", "length").alias("ids"), (F.col("_sequence") + turn).alias("sequence_id"), "offset"
+    )

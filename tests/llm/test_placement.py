@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -150,6 +151,13 @@ def test_workers_keep_no_texts_after_packing(spark, odd_docs):
     assert all(row["n"] == 0 for row in spark.range(0, 8, 1, 4).mapInArrow(remembered, "n long").collect())
 
 
+def test_packing_runs_one_python_function_in_a_stage(odd_docs):
+    """Functions of different kinds each take a worker of their own, and idle workers keep their memory."""
+    packed = packing.pack_sequences(odd_docs.select("doc_id", "text"), tokenizer_path(), capacity=64)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"EvalPython|MapInArrow", plan)) == 1
+
+
 def test_checksums_are_those_of_the_packed_ids(spark, odd_docs, scratch):
     odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(f"{scratch}/documents.parquet")
     encode = Tokenizer.from_file(tokenizer_path())

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import functools
 import json
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -31,10 +30,10 @@ from pyspark.sql.types import ArrayType, IntegerType
 from logsift.llm.prefix_sums import total_before
 from logsift.session import materialize
 
-#: How byte-level BPE files split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded chunks that a task remembers.
-REMEMBERED_CHUNKS = 100_000
+#: How byte-level BPE files split text before merging, without needless backtracking.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Short texts that a task remembers with their ids, and how many characters count as short.
+REMEMBERED_TEXTS, SHORT = 10_000, 1000
 #: Token ids that a batch of pieces holds before it is passed on.
 BATCH_IDS = 4_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -50,8 +49,7 @@ def _byte_letters() -> dict[str, int]:
 class TokenIds:
     """Encodes texts with a byte-level BPE file to little-endian 32-bit ids.
 
-    A boundary before a space that follows a non-space is always a token
-    boundary, so texts are cut there and repeated chunks are encoded once.
+    Short texts are often copies, such as notices and error pages, and are encoded once.
     """
 
     def __init__(self, path: str):
@@ -60,28 +58,20 @@ class TokenIds:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters = _byte_letters()
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
-        self.bpe = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
-        self.whole = re.compile("|".join([r"\s\s", *map(re.escape, self.special)]))
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.bpe = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
-
     def encode(self, text: str) -> bytes:
-        if self.whole.search(text):
-            return self._ids(text)
-        known, out = self.known, []
-        if len(known) > REMEMBERED_CHUNKS:
-            known.clear()
-        for chunk in text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = array("I", self.bpe.encode_ordinary(chunk)).tobytes()
-                known[chunk] = ids
-            out.append(ids)
-        return b"".join(out)
+        ids = self.known.get(text) if len(text) <= SHORT else None
+        if ids is None:
+            ids = self.bpe.encode_to_numpy(text, allowed_special="all").tobytes()
+            if len(text) <= SHORT:
+                if len(self.known) >= REMEMBERED_TEXTS:
+                    self.known.clear()
+                self.known[text] = ids
+        return ids
 
 
 @functools.lru_cache(maxsize=2)

@@ -119,6 +119,15 @@ def test_ids_equal_those_of_the_tokenizer():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_are_encoded_whole_and_short_copies_once():
+    own, calls = packing.TokenIds(tokenizer_path()), []
+    encode = own.bpe.encode_to_numpy
+    own.bpe.encode_to_numpy = lambda text, **options: calls.append(text) or encode(text, **options)
+    short, long = "not found here", "one two three " * 200
+    assert own.encode(short) == own.encode(short) and own.encode(long) == own.encode(long)
+    assert calls == [short, long, long]
+
+
 def test_packing_is_gapless_and_near_the_bound(odd_docs, no_docs):
     docs = odd_docs.where("doc_id is not null")
     rows = packing.pack_sequences(docs, tokenizer_path(), capacity=64).collect()
